@@ -50,7 +50,7 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 
 # host ident user [dd/Mon/yyyy:HH:MM:SS +zzzz] "method target protocol" status bytes[ rest]
 STRICT_LINE = (
-    r"\A([^\s]+) ([^\s]+) ([^\s]+) "
+    r"(?s)\A([^\s]+) ([^\s]+) ([^\s]+) "
     r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
     r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)(?: .*)?\z"
 )

@@ -49,6 +49,45 @@ def split_page_lines(spark: SparkSession, folder: str) -> DataFrame:
     return split_lines(_pages(spark, folder, "page_id", "html"))
 
 
+_PAGE_LINES = r"""
+SELECT url, page_id, unnest(regexp_split_to_array(regexp_replace(html, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
+FROM web_pages WHERE html IS NOT NULL
+"""
+
+_LINKS = r"""
+SELECT url, page_id, regexp_extract(rest, '(?s)^(.*?)("|href="|$)', 1) AS link
+FROM (SELECT url, page_id,
+             CASE WHEN position('href="' IN line) > 0 THEN substr(line, position('href="' IN line) + 6) END AS rest
+      FROM (""" + _PAGE_LINES + r"""))
+WHERE rest IS NOT NULL AND replace(rest, 'href="', '') <> ''
+"""
+
+LINK_COUNTS_SQL = r"""
+SELECT link, CAST(count(*) AS BIGINT) AS cnt FROM (""" + _LINKS + r""") GROUP BY link
+"""
+
+RANKED_LINKS_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY cnt, link) AS BIGINT) AS pos, link, cnt FROM (""" + LINK_COUNTS_SQL + ")"
+
+LINK_PAGE_COUNTS_SQL = r"""
+SELECT link, CAST(count(DISTINCT url) AS BIGINT) AS pages, CAST(count(*) AS BIGINT) AS cnt
+FROM (""" + _LINKS + r""") GROUP BY link
+"""
+
+LINK_COUNTS_PER_SITE_SQL = r"""
+SELECT CASE WHEN position('://' IN url) > 0 THEN split_part(substr(url, position('://' IN url) + 3), '/', 1) ELSE '' END AS site,
+       link, CAST(count(*) AS BIGINT) AS cnt
+FROM (""" + _LINKS + r""") GROUP BY 1, 2
+"""
+
+LATEST_PAGE_LINK_COUNTS_SQL = r"""
+SELECT link, CAST(count(*) AS BIGINT) AS cnt
+FROM (""" + _LINKS + r""")
+WHERE page_id IN (SELECT arg_max(page_id, (fetched_at, page_id)) FROM web_pages WHERE html IS NOT NULL GROUP BY url)
+GROUP BY link
+"""
+
+
 def run_ranked_links(pages: DataFrame, counts_out: str, report_out: str,
                      case_sensitive: bool = True, patterns: Sequence[str] = (),
                      mode: str = "overwrite") -> JobReport:

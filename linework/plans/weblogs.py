@@ -211,6 +211,50 @@ def approx_heavy_paths(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_items(paths, "path", min_fraction=0.01)
 
 
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+_STRICT = (r"(?s)^([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) "
+           r"\[([0-9]{2})/(" + _MONTHS + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
+           r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)( .*)?$")
+
+def _strict_sql(keep: str) -> str:
+    """DuckDB SELECT of the typed records of well-formed lines, plus ``keep`` columns."""
+    return r"""
+WITH t AS (SELECT """ + keep + r""", regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') AS s FROM access_log),
+g AS (SELECT """ + keep + r""", regexp_extract(s, '""" + _STRICT + r"""',
+        ['host','ident','usr','dd','mon','yyyy','hh','mi','ss','sign','oh','om','method','target','protocol','status','bytes']) AS m
+      FROM t WHERE regexp_full_match(s, '""" + _STRICT + r"""'))
+SELECT """ + keep + r""", m.host AS host,
+       CAST(make_timestamp(CAST(m.yyyy AS BIGINT),
+             list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], m.mon),
+             CAST(m.dd AS BIGINT), CAST(m.hh AS BIGINT), CAST(m.mi AS BIGINT), CAST(m.ss AS DOUBLE))
+        - (CASE WHEN m.sign = '-' THEN -1 ELSE 1 END) * (CAST(m.oh AS INTEGER) * INTERVAL 1 HOUR + CAST(m.om AS INTEGER) * INTERVAL 1 MINUTE)
+        AS TIMESTAMP) AS logged_at,
+       m.method AS method, m.target AS target, split_part(m.target, '?', 1) AS path, m.protocol AS protocol,
+       CAST(m.status AS INTEGER) AS status, TRY_CAST(CASE WHEN m.bytes <> '-' THEN m.bytes END AS BIGINT) AS bytes
+FROM g
+"""
+
+
+PARSE_ACCESS_LOG_SQL = _strict_sql("entry_id")
+
+HOURLY_PATH_HITS_SQL = r"""
+SELECT date_trunc('hour', logged_at) AS hour, path, CAST(count(*) AS BIGINT) AS cnt
+FROM (""" + PARSE_ACCESS_LOG_SQL + r""") GROUP BY 1, 2
+"""
+
+PATH_HITS_BY_STATUS_SQL = r"""
+SELECT path, status, CAST(count(*) AS BIGINT) AS cnt
+FROM (""" + PARSE_ACCESS_LOG_SQL + r""") GROUP BY 1, 2
+"""
+
+LATE_LOG_LINES_SQL = r"""
+SELECT entry_id, logged_at, received_at,
+       CAST(floor(datediff('microsecond', logged_at, received_at) / 1000000) AS BIGINT) AS delay_seconds
+FROM (""" + _strict_sql("entry_id, received_at") + r""")
+WHERE datediff('microsecond', logged_at, received_at) > 3600000000
+"""
+
+
 def hourly_path_hits(spark: SparkSession, folder: str) -> DataFrame:
     """``(hour, path, cnt)``: hits per path and UTC hour of the logged request time."""
     records = parse_log(_log(spark, folder, "line"), keep=())
