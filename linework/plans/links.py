@@ -22,6 +22,7 @@ from linework.operators.links import (
     split_page_lines as split_lines,
     with_first_link,
 )
+from linework.operators.linkgraph import link_edges, pagerank
 from linework.operators.ordering import ranked_counts
 from linework.plans.reports import JobReport
 from linework.session import scratch_path
@@ -157,3 +158,15 @@ def link_counts_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """``(site, link, cnt)``: lines per first link within each fetched site."""
     pages = _pages(spark, folder, "url", "html").select(site_of(F.col("url")).alias("site"), "html")
     return link_counts(split_lines(pages, keep=("site",), with_line_no=False), by=["site"])
+
+
+def link_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """``(url, rank, in_links, out_links)``: PageRank over the first-link graph.
+
+    Uses the latest successful fetch of every url; links are resolved
+    against the page url, and every linked url is a node, fetched or not.
+    """
+    pages = latest_fetches(_pages(spark, folder, "page_id", "url", "fetched_at", "html"))
+    lines = split_lines(pages, keep=("url",), with_line_no=False)
+    links = lines.select("url", first_link(F.col("line")).alias("link")).where(F.col("link").isNotNull())
+    return pagerank(link_edges(links))
