@@ -8,7 +8,7 @@ integer; further fields are ignored.  Other lines are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.tally import tally_count, tally_key
@@ -54,18 +54,19 @@ def quarantine_tally_lines(spark: SparkSession, folder: str) -> DataFrame:
 def run_sort_by_count(tallies: DataFrame, output: str, mode: str = "overwrite") -> JobReport:
     """Write every valid line as ``cnt TAB key``, ordered by count, ties by key.
 
-    Nothing is merged.  Malformed lines are counted in the same pass.  The
-    order is total, so the part files in name order hold the report.
+    Nothing is merged.  The order is total, so the part files in name order
+    hold the report.  The input-line counter comes from a column-free scan
+    and the malformed count from the difference to the ranked rows, since
+    the range exchange of the sort reads its input twice (once to sample).
     """
-    observed = Observation("sort_by_count_input")
     parsed = tallies.select(tally_key(F.col("line")).alias("key"),
-                            tally_count(F.col("line")).alias("cnt")).observe(
-        observed, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("cnt").isNull()).alias("malformed"))
+                            tally_count(F.col("line")).alias("cnt"))
     valid = parsed.where(F.col("cnt").isNotNull())
     ranked = rank_rows(valid, [F.col("cnt").asc(), F.col("key").asc()]).select("pos", "cnt", "key")
-    counters = {k: int(v) for k, v in observed.get.items()}
     write_text(ranked, output, F.concat_ws("\t", F.col("cnt").cast("string"), "key"),
                mode=mode, order_by=["pos"])
+    lines = tallies.count()
+    counters = {"lines": lines, "malformed": lines - ranked.count()}
     return JobReport(ranked, counters, {"sorted": output})
 
 
