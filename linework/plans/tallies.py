@@ -45,6 +45,12 @@ def parse_tally_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse_tallies(_tallies(spark, folder))
 
 
+QUARANTINE_TALLY_LINES_SQL = r"""
+SELECT line_id, source, line FROM tally_lines
+WHERE line_id NOT IN (SELECT line_id FROM (""" + PARSE_TALLY_LINES_SQL + r"""))
+"""
+
+
 def quarantine_tally_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, source, line)`` for lines whose count cannot be read."""
     rows = _tallies(spark, folder, "line_id", "source", "line")
