@@ -11,6 +11,8 @@ Two readings are offered:
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,18 @@ WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 _TRAILING_WHITESPACE = WHITESPACE_CLASS + r"+\z"
 
 
+_EPOCH = _dt.datetime(1970, 1, 1)
+_WHITESPACE_CHARS = [" ", "\t", "\n", "\x0b", "\f", "\r"]
+
+
 def rstrip_whitespace(line: Column) -> Column:
-    return F.regexp_replace(line, F.lit(_TRAILING_WHITESPACE), F.lit(""))
+    """``line`` without trailing whitespace.
+
+    Most lines end in a visible character, so the regular expression only
+    runs on lines whose last character is whitespace.
+    """
+    ends_blank = F.substring(line, -1, 1).isin(*_WHITESPACE_CHARS)
+    return F.when(ends_blank, F.regexp_replace(line, F.lit(_TRAILING_WHITESPACE), F.lit(""))).otherwise(line)
 
 
 def log_fields(line: Column, keep: int = 7) -> Column:
@@ -49,6 +61,13 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
           "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 # host ident user [dd/Mon/yyyy:HH:MM:SS +zzzz] "method target protocol" status bytes[ rest]
+# The first ten space-separated fields (the "head") carry everything that is
+# checked; the rest of the line, after a space, may be anything.
+STRICT_HEAD = (
+    r"(?s)\A([^\s]+) ([^\s]+) ([^\s]+) "
+    r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
+    r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)\z"
+)
 STRICT_LINE = (
     r"(?s)\A([^\s]+) ([^\s]+) ([^\s]+) "
     r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
@@ -56,44 +75,61 @@ STRICT_LINE = (
 )
 
 
-def parse_request(line: Column) -> Column:
-    """Struct of the typed request fields, or NULL for a line that is not well-formed.
+def request_head(line: Column) -> Column:
+    """The first ten space-separated fields of a log line, trailing whitespace dropped.
 
-    One regular-expression test decides well-formedness; the fields of a line
-    that passes are then cut out with a plain split on single spaces, which the
-    pattern guarantees to be exact.  ``logged_at`` is the written local time
-    minus its zone offset, as a ``TIMESTAMP_NTZ`` holding UTC wall-clock time.
+    A line is well-formed exactly when its head matches ``STRICT_HEAD``;
+    testing the head instead of the whole line keeps long referers and
+    agents out of the regular expression.
     """
-    text = rstrip_whitespace(line)
-    ok = text.rlike(STRICT_LINE)
-    # host ident user [date zone] "method target protocol" status bytes rest
-    f = F.split(text, " ", 11)
-    stamp = F.get(f, 3)          # [dd/Mon/yyyy:HH:MM:SS
-    zone = F.get(f, 4)           # +hhmm]
-    months = F.array(*[F.lit(m) for m in MONTHS])
-    local = F.try_make_timestamp_ntz(
-        F.substring(stamp, 9, 4).try_cast("int"),
-        F.array_position(months, F.substring(stamp, 5, 3)).try_cast("int"),
-        F.substring(stamp, 2, 2).try_cast("int"),
-        F.substring(stamp, 14, 2).try_cast("int"),
-        F.substring(stamp, 17, 2).try_cast("int"),
-        F.substring(stamp, 20, 2).try_cast("int"))
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (F.substring(zone, 2, 2).try_cast("int") * 60
-                             + F.substring(zone, 4, 2).try_cast("int"))
-    logged_at = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes)
-    method = F.get(f, 5)         # "method
-    protocol = F.get(f, 7)       # protocol"
-    target = F.get(f, 6)
-    byte_text = F.get(f, 9)
-    record = F.struct(
-        F.get(f, 0).alias("host"),
+    return rstrip_whitespace(F.substring_index(line, " ", 10))
+
+
+def request_fields(head: Column) -> list[Column]:
+    """Typed request fields of a head (see :func:`request_head`) that matches ``STRICT_HEAD``.
+
+    The pattern guarantees single spaces between the ten fields, so each is
+    cut out by its position with ``substring_index``, which works on the
+    UTF-8 bytes directly; a job may evaluate these expressions several times
+    per row (a filter on ``logged_at`` repeats them), so they stay cheap.
+    ``logged_at`` is the written local time minus its zone offset, as a
+    ``TIMESTAMP_NTZ`` holding UTC wall-clock time.
+    """
+
+    def field(k: int) -> Column:
+        return F.substring_index(F.substring_index(head, " ", k + 1), " ", -1)
+
+    # "dd/Mon/yyyy:HH:MM:SS +hhmm" parsed to an instant (month names in
+    # English), then written as UTC wall-clock time.  Kept as one small
+    # expression: filters on logged_at inline it, and whole-stage code for a
+    # large inlined expression can exceed what the JIT compiles.
+    stamp = F.substring(head, F.instr(head, "[") + 1, 26)
+    instant = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    logged_at = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    target = field(6)
+    protocol = field(7)          # protocol"
+    byte_text = F.substring_index(head, " ", -1)
+    return [
+        F.substring_index(head, " ", 1).alias("host"),
         logged_at.alias("logged_at"),
-        F.substring(method, 2, 1 << 30).alias("method"),
+        F.substring(field(5), 2, 1 << 30).alias("method"),
         target.alias("target"),
         F.substring_index(target, "?", 1).alias("path"),
         F.substring(protocol, F.lit(1), F.length(protocol) - 1).alias("protocol"),
-        F.get(f, 8).try_cast("int").alias("status"),
+        field(8).try_cast("int").alias("status"),
         F.when(byte_text != "-", byte_text.try_cast("bigint")).alias("bytes"),
-    )
-    return F.when(ok & local.isNotNull(), record)
+    ]
+
+
+REQUEST_FIELDS = ["host", "logged_at", "method", "target", "path", "protocol", "status", "bytes"]
+
+
+def parse_request(line: Column) -> Column:
+    """Struct of the typed request fields, or NULL for a line that is not well-formed.
+
+    Convenient for a single column; DataFrame jobs use
+    :func:`linework.operators.weblogs.parse_access_log`, which tests the
+    pattern once per row in a filter and then cuts the fields.
+    """
+    head = request_head(line)
+    return F.when(head.rlike(STRICT_HEAD), F.struct(*request_fields(head)))

@@ -32,8 +32,9 @@ def link_counts(lines: DataFrame, line: str = "line", case_sensitive: bool = Tru
                 patterns: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """``(by..., link, cnt)``: lines per first link."""
     links = with_first_link(lines.select(*by, line), line, case_sensitive, patterns)
-    return (links.where(F.col("link").isNotNull())
-            .groupBy(*by, "link").agg(F.count(F.lit(1)).alias("cnt")))
+    # Lines without a link form one NULL group, dropped after aggregating.
+    counts = links.groupBy(*by, "link").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.where(F.col("link").isNotNull())
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.functions.weblog import client_host, parse_request, request_path
+from linework.functions.weblog import (
+    STRICT_HEAD,
+    client_host,
+    log_fields,
+    request_fields,
+    request_head,
+    request_path,
+)
 from linework.operators.text import prepare_lines
 
 
@@ -26,8 +33,11 @@ def path_hits(df: DataFrame, line: str = "line", case_sensitive: bool = True,
               patterns: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """``(by..., path, cnt)``: hits per request path over well-formed lines."""
     paths = with_request_path(df.select(*by, line), line, case_sensitive, patterns)
-    return (paths.where(F.col("path").isNotNull())
-            .groupBy(*by, "path").agg(F.count(F.lit(1)).alias("cnt")))
+    # Malformed lines form one NULL group that is dropped after the
+    # aggregation, so the path is computed once per row (a filter before
+    # the aggregate would evaluate the split a second time).
+    counts = paths.groupBy(*by, "path").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.where(F.col("path").isNotNull())
 
 
 def malformed_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
@@ -37,32 +47,44 @@ def malformed_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
 def hits_per_host(df: DataFrame, line: str = "line") -> DataFrame:
     """``(host, cnt)`` over lines with at least seven fields."""
-    hosts = df.select(client_host(F.col(line)).alias("host")).where(F.col("host").isNotNull())
-    return hosts.groupBy("host").agg(F.count(F.lit(1)).alias("cnt"))
+    hosts = df.select(client_host(F.col(line)).alias("host"))
+    counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.where(F.col("host").isNotNull())
 
 
 def distinct_hosts_per_path(df: DataFrame, line: str = "line", approximate: bool = False,
                             rsd: float = 0.01) -> DataFrame:
     """``(path, hosts[, cnt])``: distinct client hosts (exact or HyperLogLog++) per path."""
-    rows = df.select(request_path(F.col(line)).alias("path"),
-                     client_host(F.col(line)).alias("host")).where(F.col("path").isNotNull())
+    fields = df.select(log_fields(F.col(line)).alias("f"))
+    rows = fields.select(
+        F.substring_index(F.get("f", 6), "?", 1).alias("path"),
+        F.when(F.size("f") >= 7, F.get("f", 0)).alias("host"))
     if approximate:
-        return rows.groupBy("path").agg(
+        est = rows.groupBy("path").agg(
             F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts"))
+        return est.where(F.col("path").isNotNull())
     # Distinct (path, host) pairs first, with their hits: a hot path is
     # reduced to one row per host inside each map task before the shuffle.
     pairs = rows.groupBy("path", "host").agg(F.count(F.lit(1)).alias("hits"))
-    return pairs.groupBy("path").agg(
+    return pairs.where(F.col("path").isNotNull()).groupBy("path").agg(
         F.count(F.lit(1)).alias("hosts"), F.sum("hits").alias("cnt"))
 
 
 def parse_access_log(df: DataFrame, line: str = "line", keep: Sequence[str] = ("entry_id",)) -> DataFrame:
-    """Typed request records of the well-formed lines (see ``parse_request``)."""
-    parsed = df.select(*keep, parse_request(F.col(line)).alias("r")).where(F.col("r").isNotNull())
-    return parsed.select(*keep, "r.host", "r.logged_at", "r.method", "r.target",
-                         "r.path", "r.protocol", "r.status", "r.bytes")
+    """Typed request records of the well-formed lines.
+
+    The strict pattern is tested once per row, on the first ten fields only,
+    in a filter; the fields of the rows that pass are then cut with a split
+    on single spaces, inside one projection so the split is shared by all
+    fields.  Well-formedness is the syntax of the line: a stamp that names
+    an impossible calendar time (31/Feb, hour 25) gives a NULL ``logged_at``
+    rather than dropping the row.
+    """
+    text = df.select(*keep, request_head(F.col(line)).alias("_text"))
+    matching = text.where(F.col("_text").rlike(STRICT_HEAD))
+    return matching.select(*keep, *request_fields(F.col("_text")))
 
 
 def not_well_formed(df: DataFrame, line: str = "line") -> DataFrame:
     """Rows that the strict log-format reading rejects."""
-    return df.where(parse_request(F.col(line)).isNull())
+    return df.where(~request_head(F.col(line)).rlike(STRICT_HEAD))

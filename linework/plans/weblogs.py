@@ -292,7 +292,9 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(entry_id, logged_at, received_at, delay_seconds)`` for rows over an hour late."""
     log = _log(spark, folder, "entry_id", "received_at", "line")
     records = parse_log(log, keep=("entry_id", "received_at"))
+    # A plain comparison selects the late rows; the exact delay is only
+    # computed for the rows that pass.
+    late = records.where(F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 1 HOUR"))
     delay_us = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("received_at"))
-    late = records.where(delay_us > 3_600_000_000)
     return late.select("entry_id", "logged_at", "received_at",
-                       F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
+                       F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
\ No newline at end of file
