@@ -11,6 +11,7 @@ the rank of pages without outgoing links spread evenly over all pages.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +44,12 @@ def link_edges(links: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
-             tolerance: float = 1e-9) -> DataFrame:
+             tolerance: float = 1e-9, checkpoint_every: int = 5) -> DataFrame:
     """``(url, rank, in_links, out_links)`` for every node of the weighted graph.
 
     Ranks sum to 1.  Each iteration is one join of the current ranks with
     the edges on ``src`` and one grouped sum on ``dst``; the ranks are
-    checkpointed every iteration to keep the plan short.  Stops after
+    checkpointed every ``checkpoint_every`` iterations to keep the plan short.  Stops after
     ``iterations`` or once the total change falls below ``tolerance``.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -66,18 +67,33 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
                             F.lit(0).cast("bigint").alias("in_links"),
                             F.lit(0).cast("bigint").alias("out_links"))
     ranks = nodes.select("url", "has_out", F.lit(1.0 / n).alias("rank"))
-    for _ in range(iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    # Rank held by pages without outgoing links, spread evenly next round.
+    dangling = nodes.where(~F.col("has_out")).count() / n
+    previous = None
+    for round_no in range(iterations):
         base = (1.0 - damping) / n + damping * dangling / n
         incoming = (ranks.select(F.col("url").alias("src"), "rank").join(share, "src")
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("incoming")))
         updated = (ranks.join(incoming.withColumnRenamed("dst", "url"), "url", "left")
                    .select("url", "has_out", F.col("rank").alias("old"),
-                           (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank"))
-                   .checkpoint(eager=True))
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+                           (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
+        # Kept in executor storage each round and written to the checkpoint
+        # folder every ``checkpoint_every`` rounds: the lineage never grows
+        # beyond that many rounds, so a lost executor repeats at most those.
+        if round_no % checkpoint_every == checkpoint_every - 1:
+            updated = updated.checkpoint(eager=True)
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        # One small aggregate per round: next round's dangling mass and the change.
+        stats = updated.agg(
+            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change")).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         ranks = updated.drop("old")
-        if change is not None and change < tolerance:
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
     degree_in = edges.groupBy(F.col("dst").alias("url")).agg(F.sum("weight").alias("in_links"))
     degree_out = edges.groupBy(F.col("src").alias("url")).agg(F.sum("weight").alias("out_links"))

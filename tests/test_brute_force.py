@@ -148,3 +148,16 @@ def test_resolve_skip_patterns(spark, sf001):
     assert got["[unclosed"][2] is False
     assert got[""][2] is True
     assert got[r"\Qhref=\"\E"][2] is True
+
+
+def test_input_counters_agree_with_quarantines(spark, sf001):
+    from linework.plans import friends as fr, primes, quality, tallies
+    got = {(r.input, r.rule): (r.rows, r.set_aside) for r in quality.input_line_counters(spark, sf001).collect()}
+    assert got[("access_log", "request path")][1] == weblogs.quarantine_log_lines(spark, sf001).count()
+    assert got[("access_log", "strict format")][1] == weblogs.quarantine_access_log(spark, sf001).count()
+    assert got[("friend_lists", "list part")][1] == fr.quarantine_friend_lists(spark, sf001).count()
+    assert got[("integer_lines", "strict integer")][1] == primes.quarantine_integer_lines(spark, sf001).count()
+    assert got[("tally_lines", "count field")][1] == tallies.quarantine_tally_lines(spark, sf001).count()
+    lines = got[("web_pages", "first link")]
+    assert lines[0] == links.split_page_lines(spark, sf001).count()
+    assert lines[0] - lines[1] == sum(r.cnt for r in links.link_line_counts(spark, sf001).collect())
