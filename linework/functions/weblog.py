@@ -11,8 +11,6 @@ Two readings are offered:
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +19,11 @@ WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 _TRAILING_WHITESPACE = WHITESPACE_CLASS + r"+\z"
 
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00 as ``TIMESTAMP_NTZ``, built from text so no time zone applies."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 _WHITESPACE_CHARS = [" ", "\t", "\n", "\x0b", "\f", "\r"]
 
 
@@ -105,7 +107,7 @@ def request_fields(head: Column) -> list[Column]:
     # large inlined expression can exceed what the JIT compiles.
     stamp = F.substring(head, F.instr(head, "[") + 1, 26)
     instant = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    logged_at = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    logged_at = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch_ntz())
     target = field(6)
     protocol = field(7)          # protocol"
     byte_text = F.substring_index(head, " ", -1)
@@ -121,6 +123,16 @@ def request_fields(head: Column) -> list[Column]:
     ]
 
 
+def hour_start(ts: Column) -> Column:
+    """A ``TIMESTAMP_NTZ`` truncated to its hour, independent of the session time zone.
+
+    (``date_trunc`` would turn the value into a session-zone ``TIMESTAMP``.)
+    """
+    epoch = epoch_ntz()
+    into_hour = F.pmod(F.timestamp_diff("MICROSECOND", epoch, ts), F.lit(3_600_000_000))
+    return F.timestamp_add("MICROSECOND", -into_hour, ts)
+
+
 REQUEST_FIELDS = ["host", "logged_at", "method", "target", "path", "protocol", "status", "bytes"]
 
 

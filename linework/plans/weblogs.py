@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linework.functions.weblog import request_path
+from linework.functions.weblog import hour_start, request_path
 from linework.operators.ordering import ranked_counts
 from linework.operators.sketches import approx_distinct, frequent_items
 from linework.operators.text import prepare_lines
@@ -258,7 +258,7 @@ WHERE datediff('microsecond', logged_at, received_at) > 3600000000
 def hourly_path_hits(spark: SparkSession, folder: str) -> DataFrame:
     """``(hour, path, cnt)``: hits per path and UTC hour of the logged request time."""
     records = parse_log(_log(spark, folder, "line"), keep=())
-    return (records.groupBy(F.date_trunc("hour", "logged_at").alias("hour"), "path")
+    return (records.groupBy(hour_start(F.col("logged_at")).alias("hour"), "path")
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
