@@ -6,7 +6,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import rows
 from linework.operators import graph
