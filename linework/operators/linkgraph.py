@@ -44,7 +44,7 @@ def link_edges(links: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
-             tolerance: float = 1e-9, checkpoint_every: int = 5) -> DataFrame:
+             tolerance: float = 1e-9, checkpoint_every: int = 1) -> DataFrame:
     """``(url, rank, in_links, out_links)`` for every node of the weighted graph.
 
     Ranks sum to 1.  Each iteration is one join of the current ranks with
