@@ -42,11 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write intermediate tables, streaming checkpoints and exported files
     below it, so it must be a path every executor can reach (HDFS, S3, ...).
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
-            spark.sparkContext.setCheckpointDir(root)
+            try:
+                spark.sparkContext.setCheckpointDir(root)
+            except Exception:  # the server side applies the setting itself
+                pass
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
