@@ -23,6 +23,21 @@ from linework.sources.patterns import MAX_PATTERNS, InvalidPatternError, compile
 from linework.sources.textfiles import read_lines
 
 
+def check_paths(inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse an output that equals or lies inside an input, or another output.
+
+    A job replaces or creates its outputs, so such a path would destroy the
+    data it is about to read.
+    """
+    def norm(p: str) -> str:
+        return p.rstrip("/") + "/"
+
+    for out in outputs:
+        for src in list(inputs) + [o for o in outputs if o is not out]:
+            if norm(out) == norm(src) or norm(src).startswith(norm(out)) or norm(out).startswith(norm(src)):
+                raise ValueError(f"output {out!r} overlaps {src!r}")
+
+
 def _numbered(spark: SparkSession, path: str, id_column: str) -> DataFrame:
     return read_lines(spark, path).select(F.monotonically_increasing_id().alias(id_column), "line")
 
@@ -44,12 +59,14 @@ def patterns_from_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
 def word_count(spark: SparkSession, input_path: str, output: str) -> JobReport:
     """``word TAB cnt`` lines for every token of the input; fails if ``output`` exists."""
+    check_paths([input_path], [output])
     return run_word_count(read_lines(spark, input_path), output)
 
 
 def ranked_paths(spark: SparkSession, input_path: str, counts: str, report: str,
                  case_sensitive: bool = True, skip_files: Sequence[str] = ()) -> JobReport:
     """Access-log lines to ``path TAB cnt`` counts, then the ``cnt TAB path`` report."""
+    check_paths([input_path, *skip_files], [counts, report])
     return run_ranked_paths(read_lines(spark, input_path), counts, report, case_sensitive,
                             patterns_from_files(spark, skip_files))
 
@@ -60,6 +77,7 @@ def ranked_links(spark: SparkSession, input_path: str, counts: str, report: str,
 
     Text files are already split into lines, so each line is one page here.
     """
+    check_paths([input_path, *skip_files], [counts, report])
     pages = read_lines(spark, input_path).withColumnRenamed("line", "html")
     return run_ranked_links(pages, counts, report, case_sensitive,
                             patterns_from_files(spark, skip_files))
@@ -67,19 +85,23 @@ def ranked_links(spark: SparkSession, input_path: str, counts: str, report: str,
 
 def common_friends(spark: SparkSession, input_path: str, output: str) -> JobReport:
     """``person->friends`` lines to ``a+b TAB names  | cnt`` lines; fails if ``output`` exists."""
+    check_paths([input_path], [output])
     return run_common_friends(_numbered(spark, input_path, "list_id"), output)
 
 
 def prime_products(spark: SparkSession, input_path: str, primes: str, products: str) -> JobReport:
     """Integer lines to ``prime TAB n`` lines, then ``product TAB a | b`` lines."""
+    check_paths([input_path], [primes, products])
     return run_prime_products(_numbered(spark, input_path, "line_id"), primes, products)
 
 
 def prime_filter(spark: SparkSession, input_path: str, primes: str) -> JobReport:
     """Integer lines to ``prime TAB n`` lines in one file."""
+    check_paths([input_path], [primes])
     return run_prime_filter(_numbered(spark, input_path, "line_id"), primes)
 
 
 def sort_by_count(spark: SparkSession, input_path: str, output: str) -> JobReport:
     """``key TAB count`` lines to ``count TAB key`` lines, ascending by count."""
+    check_paths([input_path], [output])
     return run_sort_by_count(read_lines(spark, input_path), output)

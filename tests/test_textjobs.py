@@ -64,3 +64,14 @@ def test_command_line_jobs(spark, tmp_dir):
     html = write(f"{tmp_dir}/h.txt", ['<a href="/a"><a href="/b">', '<link href="/a">', '<a href="/c">'])
     assert main(["ranked-links", html, f"{tmp_dir}/lc", f"{tmp_dir}/lr"]) == 0
     assert read_parts(f"{tmp_dir}/lr") == ["1\t/c", "2\t/a"]
+
+
+def test_outputs_may_not_overlap_inputs(spark, tmp_dir):
+    src = write(f"{tmp_dir}/in.txt", ["a\t1"])
+    with pytest.raises(ValueError):
+        textjobs.sort_by_count(spark, src, src)
+    with pytest.raises(ValueError):
+        textjobs.ranked_paths(spark, f"{tmp_dir}/logs/x.txt", f"{tmp_dir}/logs", f"{tmp_dir}/r")
+    with pytest.raises(ValueError):
+        textjobs.ranked_paths(spark, src, f"{tmp_dir}/out", f"{tmp_dir}/out/report")
+    assert open(src, encoding="utf-8").read() == "a\t1\n"
