@@ -33,6 +33,8 @@ def rank_rows(df: DataFrame, order: list[Column | str], pos: str = "pos",
 
     Rows that tie on every order column take adjacent places in an
     unspecified order, so give a key that breaks ties where that matters.
+    The result keeps the sorted partitions in order, so it can be written
+    in ``pos`` order without another exchange.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     columns = df.columns

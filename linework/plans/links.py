@@ -111,7 +111,7 @@ def run_ranked_links(pages: DataFrame, counts_out: str, report_out: str,
     spark = pages.sparkSession
     ranked = ranked_counts(read_key_counts(spark, counts_out, key="link"), "link")
     write_text(ranked, report_out, F.concat_ws("\t", F.col("cnt").cast("string"), "link"),
-               mode=mode, order_by=["pos"])
+               mode=mode, order_by=["pos"], presorted=True)
     return JobReport(ranked, counters, {"counts": counts_out, "report": report_out})
 
 

@@ -70,7 +70,7 @@ def run_sort_by_count(tallies: DataFrame, output: str, mode: str = "overwrite")
     valid = parsed.where(F.col("cnt").isNotNull())
     ranked = rank_rows(valid, [F.col("cnt").asc(), F.col("key").asc()]).select("pos", "cnt", "key")
     write_text(ranked, output, F.concat_ws("\t", F.col("cnt").cast("string"), "key"),
-               mode=mode, order_by=["pos"])
+               mode=mode, order_by=["pos"], presorted=True)
     lines = tallies.count()
     counters = {"lines": lines, "malformed": lines - ranked.count()}
     return JobReport(ranked, counters, {"sorted": output})
@@ -95,7 +95,7 @@ def run_merge_tallies(tallies: DataFrame, output: str, mode: str = "overwrite")
         F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("sources"))
     ranked = rank_rows(merged, [F.col("key").asc()]).select("pos", "key", "cnt", "sources")
     write_text(ranked, output, F.concat_ws("\t", "key", F.col("cnt").cast("string")),
-               mode=mode, order_by=["pos"])
+               mode=mode, order_by=["pos"], presorted=True)
     return JobReport(ranked, outputs={"merged": output})
 
 

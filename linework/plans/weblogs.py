@@ -73,7 +73,7 @@ def run_ranked_paths(log: DataFrame, counts_out: str, report_out: str,
     spark = log.sparkSession
     ranked = ranked_counts(read_key_counts(spark, counts_out, key="path"), "path")
     write_text(ranked, report_out, F.concat_ws("\t", F.col("cnt").cast("string"), "path"),
-               mode=mode, order_by=["pos"])
+               mode=mode, order_by=["pos"], presorted=True)
     return JobReport(ranked, counters, {"counts": counts_out, "report": report_out})
 
 

@@ -101,7 +101,7 @@ def run_ranked_words(lines: DataFrame, report: str, mode: str = "overwrite") ->
     """Rank word counts by frequency and write ``cnt TAB word`` lines in that order."""
     ranked = ranked_counts(word_count(lines), "word")
     write_text(ranked, report, F.concat_ws("\t", F.col("cnt").cast("string"), "word"),
-               mode=mode, order_by=["pos"])
+               mode=mode, order_by=["pos"], presorted=True)
     return JobReport(ranked, outputs={"report": report})
 
 

@@ -89,3 +89,25 @@ def test_rank_rows_is_a_gapless_total_order(spark):
     assert sorted(r.pos for r in ranked) == list(range(1, 3001))
     by_pos = [(r.cnt, r.word) for r in sorted(ranked, key=lambda r: r.pos)]
     assert by_pos == sorted(by_pos, key=lambda t: (t[0], t[1].encode()))
+
+
+def test_ranked_rows_write_in_order_without_resorting(spark, tmp_dir):
+    from linework.sources.textfiles import write_text
+    df = spark.range(0, 4000, numPartitions=6).select(
+        ((F.col("id") * 7919) % 4000).alias("cnt"), F.format_string("k%d", "id").alias("key"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep several sorted partitions on this small input
+    try:
+        ranked = rank_rows(df, [F.col("cnt"), F.col("key")])
+        out = os.path.join(tmp_dir, "ranked")
+        write_text(ranked, out, F.concat_ws("\t", F.col("pos").cast("string"), "key"),
+                   order_by=["pos"], presorted=True)
+    finally:
+        spark.conf.set(key, before)
+    lines = []
+    for part in sorted(glob.glob(os.path.join(out, "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    assert [int(l.split("\t")[0]) for l in lines] == list(range(1, 4001))
+    assert len(glob.glob(os.path.join(out, "part-*"))) > 1
