@@ -62,7 +62,8 @@ def client_host(line: Column) -> Column:
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
           "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-# host ident user [dd/Mon/yyyy:HH:MM:SS +zzzz] "method target protocol" status bytes[ rest]
+# A well-formed line is, after trailing whitespace is dropped:
+#   host ident user [dd/Mon/yyyy:HH:MM:SS +zzzz] "method target protocol" status bytes[ rest]
 # The first ten space-separated fields (the "head") carry everything that is
 # checked; the rest of the line, after a space, may be anything.
 STRICT_HEAD = (
@@ -70,11 +71,6 @@ STRICT_HEAD = (
     r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
     r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)\z"
 )
-STRICT_LINE = (
-    r"(?s)\A([^\s]+) ([^\s]+) ([^\s]+) "
-    r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
-    r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)(?: .*)?\z"
-)
 
 
 def request_head(line: Column) -> Column:
