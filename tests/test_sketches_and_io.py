@@ -111,3 +111,18 @@ def test_ranked_rows_write_in_order_without_resorting(spark, tmp_dir):
             lines += fh.read().splitlines()
     assert [int(l.split("\t")[0]) for l in lines] == list(range(1, 4001))
     assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+
+
+def test_overwrite_replaces_only_earlier_output(spark, tmp_dir):
+    df = spark.createDataFrame([("a", 1)], "key string, cnt bigint")
+    out = os.path.join(tmp_dir, "out")
+    write_key_values(df, out, "key", "cnt", mode="overwrite")
+    write_key_values(df, out, "key", "cnt", mode="overwrite")
+    assert read_lines(spark, out).count() == 1
+    precious = os.path.join(tmp_dir, "precious")
+    os.makedirs(precious)
+    with open(os.path.join(precious, "notes.txt"), "w") as fh:
+        fh.write("keep me\n")
+    with pytest.raises(ValueError):
+        write_key_values(df, precious, "key", "cnt", mode="overwrite")
+    assert open(os.path.join(precious, "notes.txt")).read() == "keep me\n"
