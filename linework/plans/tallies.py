@@ -57,18 +57,24 @@ def quarantine_tally_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(tally_count(F.col("line")).isNull())
 
 
-def run_sort_by_count(tallies: DataFrame, output: str, mode: str = "overwrite") -> JobReport:
+def run_sort_by_count(tallies: DataFrame, output: str, mode: str = "overwrite",
+                      row_id: str | None = "line_id") -> JobReport:
     """Write every valid line as ``cnt TAB key``, ordered by count, ties by key.
 
     Nothing is merged.  The order is total, so the part files in name order
-    hold the report.  The input-line counter comes from a column-free scan
+    hold the report.  Identical ``(cnt, key)`` lines are finally ordered by
+    ``row_id``: the range exchange can then cut even a run of identical
+    lines holding a large share of the input into several partitions
+    instead of sorting it in one task.  The input-line counter comes from a column-free scan
     and the malformed count from the difference to the ranked rows, since
     the range exchange of the sort reads its input twice (once to sample).
     """
+    tie = F.col(row_id) if row_id and row_id in tallies.columns else F.monotonically_increasing_id()
     parsed = tallies.select(tally_key(F.col("line")).alias("key"),
-                            tally_count(F.col("line")).alias("cnt"))
+                            tally_count(F.col("line")).alias("cnt"), tie.alias("_tie"))
     valid = parsed.where(F.col("cnt").isNotNull())
-    ranked = rank_rows(valid, [F.col("cnt").asc(), F.col("key").asc()]).select("pos", "cnt", "key")
+    order = [F.col("cnt").asc(), F.col("key").asc(), F.col("_tie").asc()]
+    ranked = rank_rows(valid, order).select("pos", "cnt", "key")
     write_text(ranked, output, F.concat_ws("\t", F.col("cnt").cast("string"), "key"),
                mode=mode, order_by=["pos"], presorted=True)
     lines = tallies.count()

@@ -132,3 +132,18 @@ def test_pair_products_grid_is_complete(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id bigint, n int")
     got = sorted((r.a, r.b, r.product) for r in pair_products(df, rows_per_cell=4).collect())
     assert got == sorted((a, b, a * b) for a in values for b in values)
+
+
+def test_sort_by_count_spreads_a_hot_line(spark, tmp_dir):
+    lines = ["hot\t1"] * 3000 + ["a\t2", "b\t0"]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the range partitions of this small input apart
+    try:
+        report = run_sort_by_count(lines_df(spark, lines).repartition(4), f"{tmp_dir}/s")
+    finally:
+        spark.conf.set(key, before)
+    assert read_text(f"{tmp_dir}/s") == ["0\tb"] + ["1\thot"] * 3000 + ["2\ta"]
+    parts = [p for p in glob.glob(f"{tmp_dir}/s/part-*") if "1\thot" in open(p, encoding="utf-8").read()]
+    assert len(parts) > 1
+    assert report.counters == {"lines": 3002, "malformed": 0}
