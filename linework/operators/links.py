@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.html import first_link, page_lines
+from linework.operators.counting import count_by
 from linework.operators.text import prepare_lines
 
 
@@ -32,9 +33,7 @@ def link_counts(lines: DataFrame, line: str = "line", case_sensitive: bool = Tru
                 patterns: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """``(by..., link, cnt)``: lines per first link."""
     links = with_first_link(lines.select(*by, line), line, case_sensitive, patterns)
-    # Lines without a link form one NULL group, dropped after aggregating.
-    counts = links.groupBy(*by, "link").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.where(F.col("link").isNotNull())
+    return count_by(links, [*by, "link"], "link")
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

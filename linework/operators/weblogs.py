@@ -15,6 +15,7 @@ from linework.functions.weblog import (
     request_head,
     request_path,
 )
+from linework.operators.counting import count_by
 from linework.operators.text import prepare_lines
 
 
@@ -33,11 +34,7 @@ def path_hits(df: DataFrame, line: str = "line", case_sensitive: bool = True,
               patterns: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """``(by..., path, cnt)``: hits per request path over well-formed lines."""
     paths = with_request_path(df.select(*by, line), line, case_sensitive, patterns)
-    # Malformed lines form one NULL group that is dropped after the
-    # aggregation, so the path is computed once per row (a filter before
-    # the aggregate would evaluate the split a second time).
-    counts = paths.groupBy(*by, "path").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.where(F.col("path").isNotNull())
+    return count_by(paths, [*by, "path"], "path")
 
 
 def malformed_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
@@ -48,8 +45,7 @@ def malformed_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
 def hits_per_host(df: DataFrame, line: str = "line") -> DataFrame:
     """``(host, cnt)`` over lines with at least seven fields."""
     hosts = df.select(client_host(F.col(line)).alias("host"))
-    counts = hosts.groupBy("host").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.where(F.col("host").isNotNull())
+    return count_by(hosts, ["host"], "host")
 
 
 def distinct_hosts_per_path(df: DataFrame, line: str = "line", approximate: bool = False,
@@ -60,13 +56,13 @@ def distinct_hosts_per_path(df: DataFrame, line: str = "line", approximate: bool
         F.substring_index(F.get("f", 6), "?", 1).alias("path"),
         F.when(F.size("f") >= 7, F.get("f", 0)).alias("host"))
     if approximate:
-        est = rows.groupBy("path").agg(
-            F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts"))
-        return est.where(F.col("path").isNotNull())
+        est = count_by(rows, ["path"], "path", cnt="_hits",
+                       extra=[F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts")])
+        return est.select("path", "hosts")
     # Distinct (path, host) pairs first, with their hits: a hot path is
     # reduced to one row per host inside each map task before the shuffle.
-    pairs = rows.groupBy("path", "host").agg(F.count(F.lit(1)).alias("hits"))
-    return pairs.where(F.col("path").isNotNull()).groupBy("path").agg(
+    pairs = count_by(rows, ["path", "host"], "path", cnt="hits")
+    return pairs.groupBy("path").agg(
         F.count(F.lit(1)).alias("hosts"), F.sum("hits").alias("cnt"))
 
 

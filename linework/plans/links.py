@@ -22,6 +22,7 @@ from linework.operators.links import (
     split_page_lines as split_lines,
     with_first_link,
 )
+from linework.operators.counting import count_by
 from linework.operators.linkgraph import link_edges, pagerank
 from linework.operators.ordering import ranked_counts
 from linework.plans.reports import JobReport
@@ -104,8 +105,7 @@ def run_ranked_links(pages: DataFrame, counts_out: str, report_out: str,
     links = with_first_link(lines, "line", case_sensitive, patterns).select("link").observe(
         observed, F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("link").isNotNull()).alias("lines_with_link"))
-    counts = links.where(F.col("link").isNotNull()).groupBy("link").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    counts = count_by(links, ["link"], "link")
     write_key_values(counts, counts_out, "link", "cnt", mode=mode, order_by=["link"])
     counters = {k: int(v) for k, v in observed.get.items()}
     spark = pages.sparkSession
@@ -120,7 +120,7 @@ def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
     patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), sets) if sets else []
     out = scratch_path(spark, name)
     report = run_ranked_links(_pages(spark, folder), f"{out}/counts", f"{out}/report",
-                              case_sensitive, patterns)
+                              case_sensitive, patterns, mode="errorifexists")
     return report.log(name).result
 
 
@@ -148,9 +148,8 @@ def latest_page_link_counts(spark: SparkSession, folder: str) -> DataFrame:
 def link_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(link, pages, cnt)``: distinct urls and lines carrying each first link."""
     lines = split_lines(_pages(spark, folder, "url", "html"), keep=("url",), with_line_no=False)
-    links = lines.select("url", first_link(F.col("line")).alias("link")).where(
-        F.col("link").isNotNull())
-    per_url = links.groupBy("link", "url").agg(F.count(F.lit(1)).alias("n"))
+    links = lines.select("url", first_link(F.col("line")).alias("link"))
+    per_url = count_by(links, ["link", "url"], "link", cnt="n")
     return per_url.groupBy("link").agg(F.count(F.lit(1)).alias("pages"), F.sum("n").alias("cnt"))
 
 

@@ -89,7 +89,8 @@ FROM (""" + PARSE_TALLY_LINES_SQL + ")"
 
 def sort_by_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, cnt, key)``: every valid line ordered by count ascending, ties by key."""
-    report = run_sort_by_count(_tallies(spark, folder), scratch_path(spark, "sort_by_count"))
+    report = run_sort_by_count(_tallies(spark, folder), scratch_path(spark, "sort_by_count"),
+                               mode="errorifexists")
     return report.log("sort_by_count_job").result
 
 
@@ -116,4 +117,5 @@ GROUP BY key
 def merge_tally_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, key, cnt, sources)``: merged totals per key, in key order."""
     rows = _tallies(spark, folder, "source", "line")
-    return run_merge_tallies(rows, scratch_path(spark, "merged_tallies")).log("merge_tally_counts").result
+    report = run_merge_tallies(rows, scratch_path(spark, "merged_tallies"), mode="errorifexists")
+    return report.log("merge_tally_counts").result

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.weblog import hour_start, request_path
+from linework.operators.counting import count_by
 from linework.operators.ordering import ranked_counts
 from linework.operators.sketches import approx_distinct, frequent_items
 from linework.operators.text import prepare_lines
@@ -66,8 +67,7 @@ def run_ranked_paths(log: DataFrame, counts_out: str, report_out: str,
     paths = prepared.select(request_path(F.col("line")).alias("path")).observe(
         observed, F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("path").isNull()).alias("malformed"))
-    counts = (paths.where(F.col("path").isNotNull())
-              .groupBy("path").agg(F.count(F.lit(1)).alias("cnt")))
+    counts = count_by(paths, ["path"], "path")
     write_key_values(counts, counts_out, "path", "cnt", mode=mode, order_by=["path"])
     counters = {k: int(v) for k, v in observed.get.items()}
     spark = log.sparkSession
@@ -95,7 +95,7 @@ def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
     patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), sets) if sets else []
     out = scratch_path(spark, name)
     report = run_ranked_paths(_log(spark, folder), f"{out}/counts", f"{out}/report",
-                              case_sensitive, patterns)
+                              case_sensitive, patterns, mode="errorifexists")
     return report.log(name).result
 
 
@@ -202,7 +202,8 @@ def approx_hosts_per_path(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_paths(spark: SparkSession, folder: str) -> DataFrame:
     """One row ``paths``: HyperLogLog++ estimate of the number of distinct paths."""
     paths = _log(spark, folder).select(request_path(F.col("line")).alias("path"))
-    return approx_distinct(paths.where(F.col("path").isNotNull()), "path", "paths")
+    # HyperLogLog++ skips NULL paths (malformed lines) by itself.
+    return approx_distinct(paths, "path", "paths")
 
 
 def approx_heavy_paths(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,7 +107,8 @@ def run_ranked_words(lines: DataFrame, report: str, mode: str = "overwrite") ->
 
 def ranked_words(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, word, cnt)``: word counts ordered by cnt ascending, ties by word."""
-    return run_ranked_words(_lines(spark, folder), scratch_path(spark, "ranked_words")).result
+    return run_ranked_words(_lines(spark, folder), scratch_path(spark, "ranked_words"),
+                            mode="errorifexists").result
 
 
 WORD_COUNT_PER_FILE_SQL = r"""
