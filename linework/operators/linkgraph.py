@@ -72,11 +72,17 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85,
     previous = None
     for round_no in range(iterations):
         base = (1.0 - damping) / n + damping * dangling / n
-        incoming = (ranks.select(F.col("url").alias("src"), "rank").join(share, "src")
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("incoming")))
-        updated = (ranks.join(incoming.withColumnRenamed("dst", "url"), "url", "left")
-                   .select("url", "has_out", F.col("rank").alias("old"),
-                           (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
+        # Each node's own row and the shares it receives meet in one grouped
+        # sum (a union, not a join), so a round costs two exchanges.
+        sent = ranks.select(F.col("url").alias("src"), "rank").join(share, "src").select(
+            F.col("dst").alias("url"), F.lit(None).cast("boolean").alias("has_out"),
+            F.lit(None).cast("double").alias("old"), (F.col("rank") * F.col("share")).alias("part"))
+        own = ranks.select("url", "has_out", F.col("rank").alias("old"), F.lit(0.0).alias("part"))
+        updated = (own.unionByName(sent).groupBy("url")
+                   .agg(F.max("has_out").alias("has_out"), F.max("old").alias("old"),
+                        F.sum("part").alias("incoming"))
+                   .select("url", "has_out", "old",
+                           (F.lit(base) + damping * F.col("incoming")).alias("rank")))
         # Kept in executor storage each round and written to the checkpoint
         # folder every ``checkpoint_every`` rounds: the lineage never grows
         # beyond that many rounds, so a lost executor repeats at most those.
