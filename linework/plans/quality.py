@@ -13,15 +13,47 @@ from linework.functions.numbers import strict_int
 from linework.functions.tally import tally_count
 from linework.functions.text import token_count
 from linework.functions.weblog import STRICT_HEAD, request_head, request_path
+from linework.plans import friends, links, primes, tallies, weblogs
 from linework.sources.tables import read_table
 
 
+def _counters_sql() -> str:
+    """DuckDB SQL stating the counters, built from the other jobs' result SQL."""
+    path = weblogs._PATH_EXPR
+    strict = (r"regexp_full_match(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''), '"
+              + weblogs._STRICT + "')")
+    return r"""
+SELECT 'access_log' AS input, 'request path' AS rule, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE """ + path + r""" IS NULL) AS BIGINT) AS set_aside FROM access_log
+UNION ALL
+SELECT 'access_log', 'strict format', count(*), count(*) FILTER (WHERE NOT """ + strict + r""") FROM access_log
+UNION ALL
+SELECT 'web_pages', 'first link', (SELECT count(*) FROM (""" + links._PAGE_LINES + r""")),
+       (SELECT count(*) FROM (""" + links._PAGE_LINES + r""")) - (SELECT count(*) FROM (""" + links._LINKS + r"""))
+UNION ALL
+SELECT 'corpus_lines', 'tokens', count(*), count(*) FILTER (WHERE len(regexp_extract_all(line, '[^ \t\n\r\f]+')) = 0)
+FROM corpus_lines
+UNION ALL
+SELECT 'friend_lists', 'list part', count(*), count(*) - (SELECT count(*) FROM (""" + friends.PARSE_FRIEND_LISTS_SQL + r"""))
+FROM friend_lists
+UNION ALL
+SELECT 'integer_lines', 'strict integer', count(*), (SELECT count(*) FROM (""" + primes.QUARANTINE_INTEGER_LINES_SQL + r"""))
+FROM integer_lines
+UNION ALL
+SELECT 'tally_lines', 'count field', count(*), (SELECT count(*) FROM (""" + tallies.QUARANTINE_TALLY_LINES_SQL + r"""))
+FROM tally_lines
+"""
+
+
 def _counters(df: DataFrame, name: str, unit: str, bad) -> DataFrame:
     return df.agg(
         F.lit(name).alias("input"), F.lit(unit).alias("rule"),
         F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("set_aside"))
 
 
+INPUT_LINE_COUNTERS_SQL = _counters_sql()
+
+
 def input_line_counters(spark: SparkSession, folder: str) -> DataFrame:
     """``(input, rule, rows, set_aside)``: per input and parsing rule, rows read and rows left out.
 
