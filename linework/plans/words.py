@@ -9,7 +9,7 @@ kept unless a job folds case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.ordering import ranked_counts
@@ -32,14 +32,18 @@ def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 def run_word_count(lines: DataFrame, output: str, line: str = "line") -> JobReport:
     """Count tokens and write ``word TAB cnt`` lines, ordered by word, to a new folder.
 
-    Fails without writing when ``output`` already exists.  The result is the
-    written folder read back.
+    Fails without writing when ``output`` already exists.  The input lines
+    are counted on the way (an observation, no extra pass).  The result is
+    the written folder read back.
     """
-    counts = word_count(lines, line)
+    observed = Observation("word_count_input")
+    checked = lines.select(line).observe(observed, F.count(F.lit(1)).alias("lines"))
+    counts = word_count(checked, line)
     write_key_values(counts, output, "word", "cnt", mode="errorifexists", order_by=["word"])
+    counters = {k: int(v) for k, v in observed.get.items()}
     spark = lines.sparkSession
     result = read_key_counts(spark, output, key="word", cnt="cnt")
-    return JobReport(result, outputs={"counts": output})
+    return JobReport(result, counters, outputs={"counts": output})
 
 
 WORD_COUNT_SQL = r"""

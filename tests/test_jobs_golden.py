@@ -35,6 +35,7 @@ def test_word_count(spark, tmp_dir):
     report = run_word_count(lines_df(spark, ["the cat  the", "", "The\tcat,"]), out)
     assert read_text(out) == ["The\t1", "cat\t1", "cat,\t1", "the\t2"]
     assert rows(report.result) == [("The", 1), ("cat", 1), ("cat,", 1), ("the", 2)]
+    assert report.counters == {"lines": 3}
     with pytest.raises(Exception):
         run_word_count(lines_df(spark, ["again"]), out)
     assert read_text(out) == ["The\t1", "cat\t1", "cat,\t1", "the\t2"]
