@@ -31,8 +31,12 @@ def _tokenizer(path: str) -> tuple[Tokenizer, re.Pattern | None]:
     return tokenizer, re.compile("|".join(sorted(added, key=len, reverse=True))) if added else None
 
 
+# Strings whose counts are joined at once; this bounds the memory of a worker.
+PARTS_AT_ONCE = 500_000
+
+
 # A worker keeps counts from one task to the next; what falls out is counted again.
-@lru_cache(maxsize=1_000_000)
+@lru_cache(maxsize=400_000)
 def _pieces(path: str, part: str) -> int:
     tokenizer = _tokenizer(path)[0]
     return sum(len(tokenizer.model.tokenize(token)) for token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part))
@@ -48,7 +52,15 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         added = _tokenizer(tokenizer_path)[1]
-        parts, lengths, totals = [], [], np.zeros(len(texts), dtype=np.int64)
+        parts, rows, lengths, totals = [], [], [], np.zeros(len(texts), dtype=np.int64)
+
+        def join_counts() -> None:
+            coded = pa.array(parts, pa.string()).dictionary_encode()
+            pieces = np.array([_pieces(tokenizer_path, x) for x in coded.dictionary.to_pylist()], dtype=np.int64)
+            np.add.at(totals, np.repeat(rows, lengths), pieces[coded.indices.to_numpy()])
+            for used in (parts, rows, lengths):
+                used.clear()
+
         for i, value in enumerate(texts):
             before, value = len(parts), value.as_py() or ""
             if added and added.search(value):
@@ -57,11 +69,12 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
                     parts += CUT.split(stretch)
             else:
                 parts += CUT.split(value)
+            rows.append(i)
             lengths.append(len(parts) - before)
-        coded = pa.array(parts, pa.string()).dictionary_encode()
-        pieces = np.array([_pieces(tokenizer_path, part) for part in coded.dictionary.to_pylist()], dtype=np.int64)
-        row = np.repeat(np.arange(len(texts)), lengths)
-        np.add.at(totals, row, pieces[coded.indices.to_numpy()])
+            if len(parts) >= PARTS_AT_ONCE:
+                join_counts()
+        if parts:
+            join_counts()
         return pa.array(totals)
 
     return count(text)
