@@ -15,12 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A token is a run of letters and digits, or of other visible characters.
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
+# Bytes of text whose tokens a worker holds at once.
+PORTION_BYTES = 4_000_000
 
 
 class OrdinalModel(NamedTuple):
@@ -34,11 +37,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def token_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed tokens of each text, as parallel arrays of row and slot, by row."""
-    found = [TOKEN.findall((text.as_py() or "").lower()) for text in texts]
-    coded = pa.array([t for tokens in found for t in tokens], pa.string()).dictionary_encode()
-    slot = np.array([xxhash.xxh64_intdigest(t) % slots for t in coded.dictionary.to_pylist()], dtype=np.int64)
-    row = np.repeat(np.arange(len(found)), [len(tokens) for tokens in found])
-    return np.divmod(np.unique(row * slots + slot[coded.indices.to_numpy()]), slots) if len(row) else (row, row)
+    portion = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // PORTION_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
+    keys = [np.zeros(0, dtype=np.int64)]
+    for start, end in zip(cuts, cuts[1:]):
+        found = [TOKEN.findall((text.as_py() or "").lower()) for text in texts[start:end]]
+        coded = pa.array([t for tokens in found for t in tokens], pa.string()).dictionary_encode()
+        slot = np.array([xxhash.xxh64_intdigest(t) % slots for t in coded.dictionary.to_pylist()], dtype=np.int64)
+        row = np.repeat(np.arange(start, end), [len(tokens) for tokens in found])
+        keys.append(np.unique(row * slots + slot[coded.indices.to_numpy()]))
+    return np.divmod(np.concatenate(keys), slots)
 
 
 def _scores(row: np.ndarray, slot: np.ndarray, rows: int, weights: np.ndarray) -> np.ndarray:
