@@ -28,7 +28,7 @@ def first_link(line: Column) -> Column:
     and upper-case ``HREF`` do not match.
     """
     at = F.instr(line, HREF)
-    rest = F.substring(line, at + len(HREF), 1 << 30)
+    rest = F.substr(line, at + len(HREF))
     has_link = (at > 0) & (F.replace(rest, F.lit(HREF), F.lit("")) != "")
     value = F.regexp_extract(rest, r'(?s)\A(.*?)(?:"|href="|\z)', 1)
     return F.when(has_link, value)

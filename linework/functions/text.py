@@ -24,9 +24,13 @@ def token_count(line: Column | str) -> Column:
 
 
 def fold_case(line: Column | str, case_sensitive: bool = True) -> Column:
-    """Lower-case ``line`` unless ``case_sensitive`` is set."""
+    """Lower-case ``line`` character by character unless ``case_sensitive`` is set.
+
+    The two letters whose lower case depends on their place or takes two
+    characters are mapped first.
+    """
     column = _col(line)
-    return column if case_sensitive else F.lower(column)
+    return column if case_sensitive else F.lower(F.translate(column, "Σİ", "σi"))
 
 
 def scrub(line: Column | str, patterns: Sequence[str]) -> Column:

@@ -74,13 +74,13 @@ STRICT_HEAD = (
 
 
 def request_head(line: Column) -> Column:
-    """The first ten space-separated fields of a log line, trailing whitespace dropped.
+    """The first ten space-separated fields of a log line without its trailing whitespace.
 
     A line is well-formed exactly when its head matches ``STRICT_HEAD``;
     testing the head instead of the whole line keeps long referers and
     agents out of the regular expression.
     """
-    return rstrip_whitespace(F.substring_index(line, " ", 10))
+    return F.substring_index(rstrip_whitespace(line), " ", 10)
 
 
 def request_fields(head: Column) -> list[Column]:
@@ -110,7 +110,7 @@ def request_fields(head: Column) -> list[Column]:
     return [
         F.substring_index(head, " ", 1).alias("host"),
         logged_at.alias("logged_at"),
-        F.substring(field(5), 2, 1 << 30).alias("method"),
+        F.substr(field(5), F.lit(2)).alias("method"),
         target.alias("target"),
         F.substring_index(target, "?", 1).alias("path"),
         F.substring(protocol, F.lit(1), F.length(protocol) - 1).alias("protocol"),

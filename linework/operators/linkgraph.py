@@ -20,19 +20,30 @@ def resolve_link(page_url: Column, link: Column) -> Column:
     """Absolute url of ``link`` found on ``page_url``; NULL for non-web links."""
     target = F.substring_index(link, "#", 1)
     scheme = F.substring_index(page_url, "://", 1)
-    origin = F.concat(scheme, F.lit("://"),
-                      F.substring_index(F.substring(page_url, F.instr(page_url, "://") + 3, 1 << 30), "/", 1))
-    directory = F.regexp_replace(page_url, r"[^/]*\z", "")
-    relative = F.concat(directory, target)
-    for _ in range(3):
-        relative = F.regexp_replace(relative, r"(?<=[^/:]/)[^/]+/\.\./", "")
-    relative = F.regexp_replace(relative, r"/\./", "/")
+    origin = F.regexp_extract(page_url, r"\A[^:/?#]+://[^/?#]*", 0)
+    page = F.regexp_extract(page_url, r"\A[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    directory = F.concat(F.lit("/"), F.regexp_extract(page, r"\A/(.*/)", 1))
+    path = F.substring_index(target, "?", 1)
+    query = F.substr(target, F.length(path) + 1)
+    whole = (F.when(path == "", F.when(page == "", F.lit("/")).otherwise(page))
+             .when(path.startswith("/"), path).otherwise(F.concat(directory, path)))
     return (F.when(target == "", F.lit(None))
             .when(target.rlike(r"\Ahttps?://"), target)
             .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-            .when(target.startswith("/"), F.concat(origin, target))
             .when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
-            .otherwise(relative))
+            .otherwise(F.concat(origin, _without_dots(whole), query)))
+
+
+def _without_dots(path: Column) -> Column:
+    """The path after following its ``.`` and ``..`` segments, however many there are."""
+    segments = F.split(F.regexp_replace(path, r"/(\.\.?)\z", "/$1/"), "/")
+
+    def follow(done: Column, segment: Column) -> Column:
+        return (F.when(segment == ".", done)
+                .when(segment == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                .otherwise(F.concat(done, F.array(segment))))
+
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
 
 
 def link_edges(links: DataFrame) -> DataFrame:

@@ -51,5 +51,5 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 
 def site_of(url: F.Column) -> F.Column:
     """Text between the url's first ``://`` and the next ``/`` (or its end)."""
-    after = F.substring(url, F.instr(url, "://") + 3, 1 << 30)
+    after = F.substr(url, F.instr(url, "://") + 3)
     return F.when(F.instr(url, "://") > 0, F.substring_index(after, "/", 1)).otherwise(F.lit(""))

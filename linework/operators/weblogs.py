@@ -49,7 +49,7 @@ def hits_per_host(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def distinct_hosts_per_path(df: DataFrame, line: str = "line", approximate: bool = False,
-                            rsd: float = 0.01) -> DataFrame:
+                            lg_size: int = 14) -> DataFrame:
     """``(path, hosts[, cnt])``: distinct client hosts (exact or HyperLogLog++) per path."""
     fields = df.select(log_fields(F.col(line)).alias("f"))
     rows = fields.select(
@@ -57,7 +57,7 @@ def distinct_hosts_per_path(df: DataFrame, line: str = "line", approximate: bool
         F.when(F.size("f") >= 7, F.get("f", 0)).alias("host"))
     if approximate:
         est = count_by(rows, ["path"], "path", cnt="_hits",
-                       extra=[F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts")])
+                       extra=[F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_size)).alias("hosts")])
         return est.select("path", "hosts")
     # Distinct (path, host) pairs first, with their hits: a hot path is
     # reduced to one row per host inside each map task before the shuffle.

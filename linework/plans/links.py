@@ -91,8 +91,7 @@ GROUP BY link
 
 
 def run_ranked_links(pages: DataFrame, counts_out: str, report_out: str,
-                     case_sensitive: bool = True, patterns: Sequence[str] = (),
-                     mode: str = "overwrite") -> JobReport:
+                     case_sensitive: bool = True, patterns: Sequence[str] = ()) -> JobReport:
     """Two-stage link ranking, as a pipeline of two file-to-file jobs.
 
     Stage one counts lines per first link, counting every input line with
@@ -106,12 +105,12 @@ def run_ranked_links(pages: DataFrame, counts_out: str, report_out: str,
         observed, F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("link").isNotNull()).alias("lines_with_link"))
     counts = count_by(links, ["link"], "link")
-    write_key_values(counts, counts_out, "link", "cnt", mode=mode, order_by=["link"])
+    write_key_values(counts, counts_out, "link", "cnt", order_by=["link"])
     counters = {k: int(v) for k, v in observed.get.items()}
     spark = pages.sparkSession
     ranked = ranked_counts(read_key_counts(spark, counts_out, key="link"), "link")
     write_text(ranked, report_out, F.concat_ws("\t", F.col("cnt").cast("string"), "link"),
-               mode=mode, order_by=["pos"], presorted=True)
+               order_by=["pos"], presorted=True)
     return JobReport(ranked, counters, {"counts": counts_out, "report": report_out})
 
 
@@ -120,7 +119,7 @@ def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
     patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), sets) if sets else []
     out = scratch_path(spark, name)
     report = run_ranked_links(_pages(spark, folder), f"{out}/counts", f"{out}/report",
-                              case_sensitive, patterns, mode="errorifexists")
+                              case_sensitive, patterns)
     return report.log(name).result
 
 

@@ -15,7 +15,7 @@ from linework.functions.tally import tally_count, tally_key
 from linework.operators.ordering import rank_rows
 from linework.plans.reports import JobReport
 from linework.session import scratch_path
-from linework.sources.tables import read_table
+from linework.sources.tables import read_table, set_aside
 from linework.sources.textfiles import write_text
 
 
@@ -54,10 +54,10 @@ WHERE line_id NOT IN (SELECT line_id FROM (""" + PARSE_TALLY_LINES_SQL + r"""))
 def quarantine_tally_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, source, line)`` for lines whose count cannot be read."""
     rows = _tallies(spark, folder, "line_id", "source", "line")
-    return rows.where(tally_count(F.col("line")).isNull())
+    return set_aside(rows.where(tally_count(F.col("line")).isNull()), "quarantine_tally_lines")
 
 
-def run_sort_by_count(tallies: DataFrame, output: str, mode: str = "overwrite",
+def run_sort_by_count(tallies: DataFrame, output: str,
                       row_id: str | None = "line_id") -> JobReport:
     """Write every valid line as ``cnt TAB key``, ordered by count, ties by key.
 
@@ -76,7 +76,7 @@ def run_sort_by_count(tallies: DataFrame, output: str, mode: str = "overwrite",
     order = [F.col("cnt").asc(), F.col("key").asc(), F.col("_tie").asc()]
     ranked = rank_rows(valid, order).select("pos", "cnt", "key")
     write_text(ranked, output, F.concat_ws("\t", F.col("cnt").cast("string"), "key"),
-               mode=mode, order_by=["pos"], presorted=True)
+               order_by=["pos"], presorted=True)
     lines = tallies.count()
     counters = {"lines": lines, "malformed": lines - ranked.count()}
     return JobReport(ranked, counters, {"sorted": output})
@@ -89,12 +89,11 @@ FROM (""" + PARSE_TALLY_LINES_SQL + ")"
 
 def sort_by_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, cnt, key)``: every valid line ordered by count ascending, ties by key."""
-    report = run_sort_by_count(_tallies(spark, folder), scratch_path(spark, "sort_by_count"),
-                               mode="errorifexists")
+    report = run_sort_by_count(_tallies(spark, folder), scratch_path(spark, "sort_by_count"))
     return report.log("sort_by_count_job").result
 
 
-def run_merge_tallies(tallies: DataFrame, output: str, mode: str = "overwrite") -> JobReport:
+def run_merge_tallies(tallies: DataFrame, output: str) -> JobReport:
     """One total per key over all runs, written as ``key TAB cnt`` lines in key order."""
     parsed = parse_tallies(tallies, keep=("source",))
     per_source = parsed.groupBy("key", "source").agg(F.sum("cnt").alias("cnt"))
@@ -102,7 +101,7 @@ def run_merge_tallies(tallies: DataFrame, output: str, mode: str = "overwrite")
         F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("sources"))
     ranked = rank_rows(merged, [F.col("key").asc()]).select("pos", "key", "cnt", "sources")
     write_text(ranked, output, F.concat_ws("\t", "key", F.col("cnt").cast("string")),
-               mode=mode, order_by=["pos"], presorted=True)
+               order_by=["pos"], presorted=True)
     return JobReport(ranked, outputs={"merged": output})
 
 
@@ -117,5 +116,5 @@ GROUP BY key
 def merge_tally_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, key, cnt, sources)``: merged totals per key, in key order."""
     rows = _tallies(spark, folder, "source", "line")
-    report = run_merge_tallies(rows, scratch_path(spark, "merged_tallies"), mode="errorifexists")
+    report = run_merge_tallies(rows, scratch_path(spark, "merged_tallies"))
     return report.log("merge_tally_counts").result

@@ -37,7 +37,7 @@ from linework.operators.weblogs import (
 from linework.plans.reports import JobReport
 from linework.session import scratch_path
 from linework.sources.patterns import load_pattern_sets
-from linework.sources.tables import read_table
+from linework.sources.tables import read_table, set_aside
 from linework.sources.textfiles import read_key_counts, write_key_values, write_text
 
 # Skip-pattern sets of the case-folded ranking and of the bot-free ranking.
@@ -50,8 +50,7 @@ def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def run_ranked_paths(log: DataFrame, counts_out: str, report_out: str,
-                     case_sensitive: bool = True, patterns: Sequence[str] = (),
-                     mode: str = "overwrite") -> JobReport:
+                     case_sensitive: bool = True, patterns: Sequence[str] = ()) -> JobReport:
     """Two-stage path ranking, as a pipeline of two file-to-file jobs.
 
     Stage one counts hits per path and writes ``path TAB cnt`` lines ordered
@@ -59,8 +58,7 @@ def run_ranked_paths(log: DataFrame, counts_out: str, report_out: str,
     (one pass, through an observation).  Stage two reads those counts back,
     ranks them by count ascending (ties by path) and writes the
     ``cnt TAB path`` report in that order.  An exception in stage one stops
-    the pipeline before stage two starts.  ``mode="overwrite"`` replaces the
-    outputs of an earlier or stopped run.
+    the pipeline before stage two starts.  Both outputs must be new folders.
     """
     prepared = prepare_lines(log.select("line"), "line", case_sensitive, patterns)
     observed = Observation("ranked_paths_input")
@@ -68,12 +66,12 @@ def run_ranked_paths(log: DataFrame, counts_out: str, report_out: str,
         observed, F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("path").isNull()).alias("malformed"))
     counts = count_by(paths, ["path"], "path")
-    write_key_values(counts, counts_out, "path", "cnt", mode=mode, order_by=["path"])
+    write_key_values(counts, counts_out, "path", "cnt", order_by=["path"])
     counters = {k: int(v) for k, v in observed.get.items()}
     spark = log.sparkSession
     ranked = ranked_counts(read_key_counts(spark, counts_out, key="path"), "path")
     write_text(ranked, report_out, F.concat_ws("\t", F.col("cnt").cast("string"), "path"),
-               mode=mode, order_by=["pos"], presorted=True)
+               order_by=["pos"], presorted=True)
     return JobReport(ranked, counters, {"counts": counts_out, "report": report_out})
 
 
@@ -95,7 +93,7 @@ def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
     patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), sets) if sets else []
     out = scratch_path(spark, name)
     report = run_ranked_paths(_log(spark, folder), f"{out}/counts", f"{out}/report",
-                              case_sensitive, patterns, mode="errorifexists")
+                              case_sensitive, patterns)
     return report.log(name).result
 
 
@@ -137,7 +135,7 @@ WHERE """ + _PATH_EXPR + r""" IS NULL
 
 def quarantine_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose request path cannot be taken: ``(entry_id, log_file, line)``."""
-    return malformed_log_lines(_log(spark, folder, "entry_id", "log_file", "line"))
+    return set_aside(malformed_log_lines(_log(spark, folder, "entry_id", "log_file", "line")), "quarantine_log_lines")
 
 
 PATH_HITS_PER_LOG_FILE_SQL = r"""
@@ -161,8 +159,9 @@ WHERE path IS NOT NULL GROUP BY path
 
 def path_hits_unique_entries(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, cnt)`` with repeated deliveries of one entry counted once."""
-    entries = _log(spark, folder, "entry_id", "line").dropDuplicates(["entry_id"])
-    return path_hits(entries)
+    log = _log(spark, folder, "entry_id", "line")
+    paths = log.select("entry_id", request_path(F.col("line")).alias("path")).dropDuplicates(["entry_id"])
+    return count_by(paths.select("path"), ["path"], "path")
 
 
 HITS_PER_HOST_SQL = r"""

@@ -39,7 +39,7 @@ def run_word_count(lines: DataFrame, output: str, line: str = "line") -> JobRepo
     observed = Observation("word_count_input")
     checked = lines.select(line).observe(observed, F.count(F.lit(1)).alias("lines"))
     counts = word_count(checked, line)
-    write_key_values(counts, output, "word", "cnt", mode="errorifexists", order_by=["word"])
+    write_key_values(counts, output, "word", "cnt", order_by=["word"])
     counters = {k: int(v) for k, v in observed.get.items()}
     spark = lines.sparkSession
     result = read_key_counts(spark, output, key="word", cnt="cnt")
@@ -101,18 +101,17 @@ FROM (SELECT word, CAST(count(*) AS BIGINT) AS cnt
 """
 
 
-def run_ranked_words(lines: DataFrame, report: str, mode: str = "overwrite") -> JobReport:
+def run_ranked_words(lines: DataFrame, report: str) -> JobReport:
     """Rank word counts by frequency and write ``cnt TAB word`` lines in that order."""
     ranked = ranked_counts(word_count(lines), "word")
     write_text(ranked, report, F.concat_ws("\t", F.col("cnt").cast("string"), "word"),
-               mode=mode, order_by=["pos"], presorted=True)
+               order_by=["pos"], presorted=True)
     return JobReport(ranked, outputs={"report": report})
 
 
 def ranked_words(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, word, cnt)``: word counts ordered by cnt ascending, ties by word."""
-    return run_ranked_words(_lines(spark, folder), scratch_path(spark, "ranked_words"),
-                            mode="errorifexists").result
+    return run_ranked_words(_lines(spark, folder), scratch_path(spark, "ranked_words")).result
 
 
 WORD_COUNT_PER_FILE_SQL = r"""
@@ -163,7 +162,7 @@ def export_word_counts_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write ``word TAB cnt`` lines to a new folder and return the lines read back."""
     out = scratch_path(spark, "word_counts_text")
     counts = word_count(_lines(spark, folder))
-    write_key_values(counts, out, "word", "cnt", mode="errorifexists")
+    write_key_values(counts, out, "word", "cnt")
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linework.session import scratch_path
+
 # The columns each input table carries, in their stored order.
 TABLE_COLUMNS = {
     "access_log": ["entry_id", "log_file", "received_at", "line"],
@@ -26,22 +28,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               columns: list[str] | None = None, spread: bool = False) -> DataFrame:
-    """Read table ``name`` from ``folder``, keeping only ``columns``.
-
-    Parquet splits no finer than a row group, so a small table can arrive
-    as one or two partitions and leave most cores idle while its lines are
-    parsed.  With ``spread`` (off by default: on small inputs the extra
-    exchange costs more than it saves) such a table (fewer scan partitions than the
-    default parallelism) is dealt round-robin over that many partitions;
-    a large table is already split finer than that and is left alone, so
-    the extra exchange never touches big inputs.
-    """
+               columns: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` from ``folder``, keeping only ``columns``."""
     df = spark.read.parquet(table_path(folder, name))
-    if columns:
-        df = df.select(*columns)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return df.select(*columns) if columns else df
+
+
+def set_aside(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new quarantine table below the checkpoint folder and read it back."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

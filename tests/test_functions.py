@@ -119,3 +119,16 @@ def test_parse_request_fields(spark):
     assert r["host"] == "10.0.0.1" and r["method"] == "POST" and r["target"] == "/x/y?z=1"
     assert r["path"] == "/x/y" and r["protocol"] == "HTTP/2.0" and r["status"] == 404 and r["bytes"] is None
     assert str(r["logged_at"]) == "2026-10-01 00:35:03"
+
+
+def test_case_folds_character_by_character(spark):
+    from linework.functions.text import fold_case
+    df = spark.createDataFrame([("ΟΔΟΣ İX",)], "line string")
+    assert df.select(fold_case("line", case_sensitive=False)).first()[0] == "οδοσ ix"
+
+
+def test_bytes_end_at_a_space_or_the_line(spark):
+    from linework.operators.weblogs import parse_access_log
+    head = 'h - - [01/Oct/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 12'
+    df = spark.createDataFrame([(1, head), (2, head + ' "ref"'), (3, head + " \t"), (4, head + '\t "ref"')], "entry_id long, line string")
+    assert sorted(r.entry_id for r in parse_access_log(df).collect()) == [1, 2, 3]

@@ -47,3 +47,13 @@ def test_resolve_and_weight_links(spark):
     weights = {(r.src, r.dst): r.weight for r in link_edges(df).collect()}
     assert weights[("https://s.example/a/b.html", "https://s.example/x")] == 2
     assert len(weights) == 5
+
+
+def test_links_resolve_at_any_depth(spark):
+    page = "https://s.example/a/b/c/d/e.html?x=1"
+    cases = {"../../../../../../x.html": "https://s.example/x.html", "../../../x.html": "https://s.example/a/x.html",
+             "/c/../x": "https://s.example/x", "?p=2": "https://s.example/a/b/c/d/e.html?p=2", "..": "https://s.example/a/b/c/",
+             "./y?q=../z": "https://s.example/a/b/c/d/y?q=../z"}
+    df = spark.createDataFrame([(page, link) for link in cases] + [("https://s.example", "about")], "url string, link string")
+    got = {r.link: r.to for r in df.select("link", resolve_link(F.col("url"), F.col("link")).alias("to")).collect()}
+    assert got == cases | {"about": "https://s.example/about"}

@@ -32,3 +32,13 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, sf001):
 def test_latest_fetch_pushes_null_filter(spark, sf001):
     text = plan(links.latest_page_link_counts(spark, sf001))
     assert "isnotnull(html)" in text.replace(" ", "").lower() or "IsNotNull(html)" in text
+
+
+def test_products_are_spread_without_a_broadcast(spark):
+    from linework.operators.primes import pair_products
+    primes = spark.range(500).selectExpr("id AS line_id", "CAST(id AS int) AS n")
+    products = pair_products(primes, rows_per_cell=2500)
+    assert products.count() == 250_000
+    per_task = products.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(per_task) > 30 and max(r["count"] for r in per_task) < 30_000
+    assert "Broadcast" not in products._jdf.queryExecution().executedPlan().toString()

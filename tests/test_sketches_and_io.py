@@ -65,8 +65,7 @@ def test_key_value_round_trip_keeps_tabs_in_keys(spark, tmp_dir):
     assert back == sorted(tuple(r) for r in df.collect())
     with pytest.raises(Exception):
         write_key_values(df, out, "key", "cnt")
-    write_key_values(df.limit(1), out, "key", "cnt", mode="overwrite")
-    assert read_lines(spark, out).count() == 1
+    assert read_lines(spark, out).count() == 3
 
 
 def test_sorted_write_orders_part_files(spark, tmp_dir):
@@ -113,16 +112,12 @@ def test_ranked_rows_write_in_order_without_resorting(spark, tmp_dir):
     assert len(glob.glob(os.path.join(out, "part-*"))) > 1
 
 
-def test_overwrite_replaces_only_earlier_output(spark, tmp_dir):
+def test_existing_folders_are_refused_and_left_alone(spark, tmp_dir):
     df = spark.createDataFrame([("a", 1)], "key string, cnt bigint")
-    out = os.path.join(tmp_dir, "out")
-    write_key_values(df, out, "key", "cnt", mode="overwrite")
-    write_key_values(df, out, "key", "cnt", mode="overwrite")
-    assert read_lines(spark, out).count() == 1
-    precious = os.path.join(tmp_dir, "precious")
-    os.makedirs(precious)
-    with open(os.path.join(precious, "notes.txt"), "w") as fh:
+    kept = os.path.join(tmp_dir, "kept")
+    os.makedirs(kept)
+    with open(os.path.join(kept, "part-notes.txt"), "w") as fh:
         fh.write("keep me\n")
-    with pytest.raises(ValueError):
-        write_key_values(df, precious, "key", "cnt", mode="overwrite")
-    assert open(os.path.join(precious, "notes.txt")).read() == "keep me\n"
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
+        write_key_values(df, kept, "key", "cnt")
+    assert os.listdir(kept) == ["part-notes.txt"]
