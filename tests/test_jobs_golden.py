@@ -48,9 +48,10 @@ def test_sort_by_count(spark, tmp_dir):
     assert read_text(out) == ["-1\t", "9\tb", "9\tc", "10\ta", "10\ta"]
     assert report.counters == {"lines": 6, "malformed": 1}
     assert rows(report.result) == [(1, -1, ""), (2, 9, "b"), (3, 9, "c"), (4, 10, "a"), (5, 10, "a")]
-    # replaces an earlier run's output
-    run_sort_by_count(lines_df(spark, ["z\t1"]), out)
-    assert read_text(out) == ["1\tz"]
+    # an earlier run's output is refused and stays
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        run_sort_by_count(lines_df(spark, ["z\t1"]), out)
+    assert read_text(out)[0] == "-1\t"
 
 
 def log_line(target, method="GET"):
