@@ -19,6 +19,11 @@ def page_lines(html: Column) -> Column:
     return F.split(F.regexp_replace(html, F.lit(_FINAL_BREAK), F.lit("")), LINE_BREAK)
 
 
+def page_links(html: Column) -> Column:
+    """First links of the page's lines, in line order; lines without a link give none."""
+    return F.filter(F.transform(page_lines(html), first_link), lambda link: link.isNotNull())
+
+
 def first_link(line: Column) -> Column:
     """The value of the first ``href="`` of a line, or NULL when there is none.
 

@@ -76,15 +76,26 @@ STRICT_HEAD = (
 def request_head(line: Column) -> Column:
     """The first ten space-separated fields of a log line without its trailing whitespace.
 
-    A line is well-formed exactly when its head matches ``STRICT_HEAD``;
+    Whether a line is well-formed depends on its head alone;
     testing the head instead of the whole line keeps long referers and
     agents out of the regular expression.
     """
     return F.substring_index(rstrip_whitespace(line), " ", 10)
 
 
+def _stamp(head: Column) -> Column:
+    """The instant written between the brackets; NULL if there is no such date or time."""
+    stamp = F.substring(head, F.instr(head, "[") + 1, 26)
+    return F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def is_well_formed(head: Column) -> Column:
+    """True for a head (see :func:`request_head`) in log format that names an existing time."""
+    return head.rlike(STRICT_HEAD) & _stamp(head).isNotNull()
+
+
 def request_fields(head: Column) -> list[Column]:
-    """Typed request fields of a head (see :func:`request_head`) that matches ``STRICT_HEAD``.
+    """Typed request fields of a well-formed head (see :func:`is_well_formed`).
 
     The pattern guarantees single spaces between the ten fields, so each is
     cut out by its position with ``substring_index``, which works on the
@@ -101,9 +112,7 @@ def request_fields(head: Column) -> list[Column]:
     # English), then written as UTC wall-clock time.  Kept as one small
     # expression: filters on logged_at inline it, and whole-stage code for a
     # large inlined expression can exceed what the JIT compiles.
-    stamp = F.substring(head, F.instr(head, "[") + 1, 26)
-    instant = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    logged_at = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch_ntz())
+    logged_at = F.timestamp_add("MICROSECOND", F.unix_micros(_stamp(head)), epoch_ntz())
     target = field(6)
     protocol = field(7)          # protocol"
     byte_text = F.substring_index(head, " ", -1)
@@ -140,4 +149,4 @@ def parse_request(line: Column) -> Column:
     pattern once per row in a filter and then cuts the fields.
     """
     head = request_head(line)
-    return F.when(head.rlike(STRICT_HEAD), F.struct(*request_fields(head)))
+    return F.when(is_well_formed(head), F.struct(*request_fields(head)))

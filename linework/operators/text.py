@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.text import fold_case, scrub, token_count, tokens
@@ -63,3 +63,26 @@ def line_token_totals(df: DataFrame, line: str = "line", by: str = "file_name")
         F.count_if(n == 0).alias("blank_lines"),
         F.sum(n).cast("bigint").alias("tokens"),
     )
+
+
+def text_index(df: DataFrame, patterns: Sequence[str] = ()) -> DataFrame:
+    """``(word, file_name, line_nos)``: the lines of each file that hold each case-folded word."""
+    lines = prepare_lines(df.select("file_name", "line_no", "line"), "line", False, patterns)
+    words = lines.select("file_name", "line_no", F.explode(F.array_distinct(tokens(F.col("line")))).alias("word"))
+    return words.groupBy("word", "file_name").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+
+
+def file_keywords(df: DataFrame, patterns: Sequence[str] = (), count: int = 10) -> DataFrame:
+    """``(file_name, pos, word, cnt, files, score)``: the words that best set each file apart.
+
+    ``score`` is the word's count in the file times ln(all files / files with the
+    word), rounded to six decimals; ties are in binary order of the words.
+    """
+    all_files = df.select("file_name").distinct().count()
+    per_file = word_count(df, case_sensitive=False, patterns=patterns, by=["file_name"]).checkpoint()
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < all_files)
+    score = F.round(F.col("cnt") * F.ln(F.lit(float(all_files)) / F.col("files")), 6)
+    best_first = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    return (per_file.join(spread, "word").withColumn("score", score)
+            .withColumn("pos", F.row_number().over(best_first)).where(F.col("pos") <= count)
+            .select("file_name", "pos", "word", "cnt", "files", "score"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.weblog import (
-    STRICT_HEAD,
     client_host,
+    epoch_ntz,
+    is_well_formed,
     log_fields,
     request_fields,
     request_head,
@@ -69,18 +70,68 @@ def distinct_hosts_per_path(df: DataFrame, line: str = "line", approximate: bool
 def parse_access_log(df: DataFrame, line: str = "line", keep: Sequence[str] = ("entry_id",)) -> DataFrame:
     """Typed request records of the well-formed lines.
 
-    The strict pattern is tested once per row, on the first ten fields only,
-    in a filter; the fields of the rows that pass are then cut with a split
-    on single spaces, inside one projection so the split is shared by all
-    fields.  Well-formedness is the syntax of the line: a stamp that names
-    an impossible calendar time (31/Feb, hour 25) gives a NULL ``logged_at``
-    rather than dropping the row.
+    The format is tested once per row, on the first ten fields only, in a
+    filter; the fields of the rows that pass are then cut by their position.
+    A line whose stamp names no existing time (31/Feb, hour 25) is not
+    well-formed, so ``logged_at`` is never NULL.
     """
     text = df.select(*keep, request_head(F.col(line)).alias("_text"))
-    matching = text.where(F.col("_text").rlike(STRICT_HEAD))
+    matching = text.where(is_well_formed(F.col("_text")))
     return matching.select(*keep, *request_fields(F.col("_text")))
 
 
 def not_well_formed(df: DataFrame, line: str = "line") -> DataFrame:
     """Rows that the strict log-format reading rejects."""
-    return df.where(~request_head(F.col(line)).rlike(STRICT_HEAD))
+    return df.where(~is_well_formed(request_head(F.col(line))))
+
+
+def unique_requests(df: DataFrame) -> DataFrame:
+    """Typed records of the well-formed lines, with repeated deliveries of an entry counted once."""
+    return parse_access_log(df).select("entry_id", "host", "logged_at", "path", "status", "bytes").dropDuplicates(
+        ["entry_id"])
+
+
+def host_visits(requests: DataFrame, silence_minutes: int = 30) -> DataFrame:
+    """``(host, started_at, ended_at, requests, first_path, last_path)`` for every visit of a host.
+
+    A visit ends when the host stays silent for more than ``silence_minutes``.
+    Requests in one slot of that length belong together, so slots are summed up
+    first, in a combinable aggregate, and only slots are put in order: a busy host
+    costs one row per slot, however many requests it sent.
+    """
+    silence_us = silence_minutes * 60_000_000
+    epoch_us = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("logged_at"))
+    request = F.struct("logged_at", "entry_id", "path")
+    slots = requests.groupBy("host", F.floor(epoch_us / silence_us).alias("slot")).agg(
+        F.min(request).alias("first"), F.max(request).alias("last"), F.count(F.lit(1)).alias("requests"))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    gap_us = F.timestamp_diff("MICROSECOND", F.lag("last.logged_at").over(in_order), F.col("first.logged_at"))
+    starts = slots.withColumn("starts", F.coalesce(gap_us > silence_us, F.lit(True)).cast("int"))
+    return (starts.withColumn("visit", F.sum("starts").over(in_order)).groupBy("host", "visit")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"))
+            .select("host", F.col("first.logged_at").alias("started_at"), F.col("last.logged_at").alias("ended_at"),
+                    "requests", F.col("first.path").alias("first_path"), F.col("last.path").alias("last_path")))
+
+
+def daily_traffic(requests: DataFrame) -> DataFrame:
+    """``(day, requests, hosts, errors, bytes, top_path, top_path_requests)`` for every UTC day.
+
+    Requests are counted by host and by path in one pass (grouping sets), both
+    combined inside the map tasks; the days are summed up from those counts.
+    """
+    rows = requests.select(F.col("logged_at").cast("date").alias("day"), "host", "path",
+                           (F.col("status") >= 400).alias("failed"), F.coalesce("bytes", F.lit(0)).alias("sent"))
+    counts = rows.groupingSets([["day", "host"], ["day", "path"]], "day", "host", "path").agg(
+        F.grouping("path").alias("of_host"), F.count(F.lit(1)).alias("n"),
+        F.count_if("failed").alias("errors"), F.sum("sent").alias("bytes"))
+    of_host = F.col("of_host") == 1
+
+    def total(column: str) -> F.Column:
+        return F.sum(F.when(of_host, F.col(column)))
+
+    busiest = F.min(F.when(~of_host, F.struct((-F.col("n")).alias("n"), "path")))
+    return counts.groupBy("day").agg(
+        total("n").alias("requests"), F.count_if(of_host).alias("hosts"), total("errors").alias("errors"),
+        total("bytes").alias("bytes"), busiest.alias("top")).select(
+        "day", "requests", "hosts", "errors", "bytes", F.col("top.path").alias("top_path"),
+        (-F.col("top.n")).alias("top_path_requests"))

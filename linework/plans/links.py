@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from linework.functions.html import first_link
 from linework.operators.links import (
-    latest_fetches,
+    latest_links,
+    link_changes,
     link_counts,
     site_of,
     split_page_lines as split_lines,
     with_first_link,
 )
 from linework.operators.counting import count_by
-from linework.operators.linkgraph import link_edges, pagerank
+from linework.operators.linkgraph import link_graph, pagerank
 from linework.operators.ordering import ranked_counts
 from linework.plans.reports import JobReport
 from linework.session import scratch_path
@@ -120,7 +121,7 @@ def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
     out = scratch_path(spark, name)
     report = run_ranked_links(_pages(spark, folder), f"{out}/counts", f"{out}/report",
                               case_sensitive, patterns)
-    return report.log(name).result
+    return report.save_counters(name).result
 
 
 def ranked_links_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +141,26 @@ def link_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_page_link_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(link, cnt)`` over the latest successful fetch of each url only."""
-    pages = latest_fetches(_pages(spark, folder, "page_id", "url", "fetched_at", "html"))
-    return link_counts(split_lines(pages, keep=(), with_line_no=False))
+    pages = latest_links(_pages(spark, folder, "page_id", "url", "fetched_at", "html"))
+    return pages.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+PAGE_LINK_CHANGES_SQL = r"""
+WITH f AS (SELECT url, page_id, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS previous
+           FROM web_pages WHERE html IS NOT NULL),
+l AS (SELECT DISTINCT page_id, link FROM (""" + _LINKS + r"""))
+SELECT f.url, f.page_id, f.previous AS previous_page_id, l.link, 'added' AS change
+FROM f JOIN l ON l.page_id = f.page_id ANTI JOIN l o ON o.page_id = f.previous AND o.link = l.link
+WHERE f.previous IS NOT NULL
+UNION ALL
+SELECT f.url, f.page_id, f.previous, l.link, 'removed'
+FROM f JOIN l ON l.page_id = f.previous ANTI JOIN l o ON o.page_id = f.page_id AND o.link = l.link
+"""
+
+
+def page_link_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``(url, page_id, previous_page_id, link, change)``: links added or removed between fetches."""
+    return link_changes(_pages(spark, folder, "page_id", "url", "fetched_at", "html"))
 
 
 def link_page_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +183,5 @@ def link_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     Uses the latest successful fetch of every url; links are resolved
     against the page url, and every linked url is a node, fetched or not.
     """
-    pages = latest_fetches(_pages(spark, folder, "page_id", "url", "fetched_at", "html"))
-    lines = split_lines(pages, keep=("url",), with_line_no=False)
-    links = lines.select("url", first_link(F.col("line")).alias("link")).where(F.col("link").isNotNull())
-    return pagerank(link_edges(links))
+    pages = latest_links(_pages(spark, folder, "page_id", "url", "fetched_at", "html")).checkpoint()
+    return pagerank(*link_graph(pages))

@@ -12,7 +12,7 @@ from linework.functions.html import first_link, page_lines
 from linework.functions.numbers import strict_int
 from linework.functions.tally import tally_count
 from linework.functions.text import token_count
-from linework.functions.weblog import STRICT_HEAD, request_head, request_path
+from linework.functions.weblog import is_well_formed, request_head, request_path
 from linework.plans import friends, links, primes, tallies, weblogs
 from linework.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def input_line_counters(spark: SparkSession, folder: str) -> DataFrame:
     lines = pages.select(F.explode(page_lines(F.col("html"))).alias("line"))
     parts = [
         _counters(log, "access_log", "request path", request_path(F.col("line")).isNull()),
-        _counters(log, "access_log", "strict format", ~request_head(F.col("line")).rlike(STRICT_HEAD)),
+        _counters(log, "access_log", "strict format", ~is_well_formed(request_head(F.col("line")))),
         _counters(lines, "web_pages", "first link", first_link(F.col("line")).isNull()),
         _counters(read_table(spark, folder, "corpus_lines", ["line"]), "corpus_lines", "tokens",
                   token_count(F.col("line")) == 0),

@@ -6,6 +6,9 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linework.session import scratch_path
 
 log = logging.getLogger("linework")
 
@@ -18,6 +21,12 @@ class JobReport:
     counters: dict[str, int] = field(default_factory=dict)
     outputs: dict[str, str] = field(default_factory=dict)
 
-    def log(self, name: str) -> "JobReport":
+    def save_counters(self, name: str) -> "JobReport":
+        """Write the counters as one JSON row, to a new folder beside the first output."""
+        spark = self.result.sparkSession
+        beside = next(iter(self.outputs.values()), None) or scratch_path(spark, name)
+        path = f"{beside}-counters"
+        spark.range(1).select(*[F.lit(n).alias(k) for k, n in self.counters.items()]).coalesce(1).write.json(path)
+        self.outputs["counters"] = path
         log.info("%s: counters %s, outputs %s", name, self.counters, self.outputs)
         return self

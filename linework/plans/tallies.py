@@ -90,7 +90,7 @@ FROM (""" + PARSE_TALLY_LINES_SQL + ")"
 def sort_by_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, cnt, key)``: every valid line ordered by count ascending, ties by key."""
     report = run_sort_by_count(_tallies(spark, folder), scratch_path(spark, "sort_by_count"))
-    return report.log("sort_by_count_job").result
+    return report.save_counters("sort_by_count_job").result
 
 
 def run_merge_tallies(tallies: DataFrame, output: str) -> JobReport:
@@ -117,4 +117,4 @@ def merge_tally_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, key, cnt, sources)``: merged totals per key, in key order."""
     rows = _tallies(spark, folder, "source", "line")
     report = run_merge_tallies(rows, scratch_path(spark, "merged_tallies"))
-    return report.log("merge_tally_counts").result
+    return report.save_counters("merge_tally_counts").result

@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 
 from linework.functions.weblog import hour_start, request_path
 from linework.operators.counting import count_by
-from linework.operators.ordering import ranked_counts
+from linework.operators.ordering import rank_rows, ranked_counts
 from linework.operators.sketches import approx_distinct, frequent_items
 from linework.operators.text import prepare_lines
 from linework.operators.weblogs import (
+    daily_traffic,
     distinct_hosts_per_path as hosts_per_path,
     hits_per_host as host_hits,
+    host_visits,
     malformed_log_lines,
     not_well_formed,
     parse_access_log as parse_log,
     path_hits,
+    unique_requests,
 )
 from linework.plans.reports import JobReport
 from linework.session import scratch_path
@@ -94,7 +97,7 @@ def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
     out = scratch_path(spark, name)
     report = run_ranked_paths(_log(spark, folder), f"{out}/counts", f"{out}/report",
                               case_sensitive, patterns)
-    return report.log(name).result
+    return report.save_counters(name).result
 
 
 def ranked_paths_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,14 +227,12 @@ g AS (SELECT """ + keep + r""", regexp_extract(s, '""" + _STRICT + r"""',
         ['host','ident','usr','dd','mon','yyyy','hh','mi','ss','sign','oh','om','method','target','protocol','status','bytes']) AS m
       FROM t WHERE regexp_full_match(s, '""" + _STRICT + r"""'))
 SELECT """ + keep + r""", m.host AS host,
-       CAST(make_timestamp(CAST(m.yyyy AS BIGINT),
-             list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], m.mon),
-             CAST(m.dd AS BIGINT), CAST(m.hh AS BIGINT), CAST(m.mi AS BIGINT), CAST(m.ss AS DOUBLE))
+       CAST(try_strptime(concat_ws(' ', m.dd, m.mon, m.yyyy, m.hh, m.mi, m.ss), '%d %b %Y %H %M %S')
         - (CASE WHEN m.sign = '-' THEN -1 ELSE 1 END) * (CAST(m.oh AS INTEGER) * INTERVAL 1 HOUR + CAST(m.om AS INTEGER) * INTERVAL 1 MINUTE)
         AS TIMESTAMP) AS logged_at,
        m.method AS method, m.target AS target, split_part(m.target, '?', 1) AS path, m.protocol AS protocol,
        CAST(m.status AS INTEGER) AS status, TRY_CAST(CASE WHEN m.bytes <> '-' THEN m.bytes END AS BIGINT) AS bytes
-FROM g
+FROM g WHERE logged_at IS NOT NULL
 """
 
 
@@ -297,4 +298,70 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     late = records.where(F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 1 HOUR"))
     delay_us = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("received_at"))
     return late.select("entry_id", "logged_at", "received_at",
-                       F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
\ No newline at end of file
+                       F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
+
+
+_REQUESTS = "SELECT DISTINCT ON (entry_id) * FROM (" + PARSE_ACCESS_LOG_SQL + ")"
+
+HOST_VISITS_SQL = r"""
+WITH r AS (""" + _REQUESTS + r"""),
+s AS (SELECT *, logged_at - lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at, entry_id) AS gap FROM r),
+v AS (SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > INTERVAL 30 MINUTE)
+                OVER (PARTITION BY host ORDER BY logged_at, entry_id) AS visit FROM s)
+SELECT host, min(logged_at) AS started_at, max(logged_at) AS ended_at, CAST(count(*) AS BIGINT) AS requests,
+       arg_min(path, (logged_at, entry_id)) AS first_path, arg_max(path, (logged_at, entry_id)) AS last_path
+FROM v GROUP BY host, visit
+"""
+
+
+def host_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``(host, started_at, ended_at, requests, first_path, last_path)``: visits split by 30 silent minutes.
+
+    Lines that are not well-formed go to a quarantine table.
+    """
+    set_aside(quarantine_access_log(spark, folder), "host_visits_quarantine")
+    return host_visits(unique_requests(_log(spark, folder, "entry_id", "line")))
+
+
+DAILY_TRAFFIC_SQL = r"""
+WITH r AS (SELECT CAST(logged_at AS DATE) AS day, * FROM (""" + _REQUESTS + r""")),
+p AS (SELECT day, path, count(*) AS n FROM r GROUP BY day, path QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, path) = 1)
+SELECT day, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT host) AS BIGINT) AS hosts,
+       CAST(count(*) FILTER (WHERE status >= 400) AS BIGINT) AS errors, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       any_value(p.path) AS top_path, CAST(any_value(p.n) AS BIGINT) AS top_path_requests
+FROM r JOIN p USING (day) GROUP BY day
+"""
+
+
+def daily_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """``(day, requests, hosts, errors, bytes, top_path, top_path_requests)`` per UTC day."""
+    return daily_traffic(unique_requests(_log(spark, folder, "entry_id", "line")))
+
+
+PATH_HITS_REPORT_PER_FILE_SQL = r"""
+SELECT log_file, CAST(row_number() OVER (PARTITION BY log_file ORDER BY cnt, path) AS BIGINT) AS pos, path, cnt
+FROM (""" + PATH_HITS_PER_LOG_FILE_SQL + ")"
+
+
+def run_path_hits_per_file(log: DataFrame, output: str) -> JobReport:
+    """Rank paths by hits within every log file and write one ``cnt TAB path`` report for each.
+
+    Reports lie in a folder per file, ``log_file=...``, below the new folder ``output``.  All
+    files are ranked in one total order, so a file with very many paths spreads over
+    many tasks; a file's places count from its first row in that order.
+    """
+    observed = Observation("path_hits_per_file_input")
+    paths = log.select("log_file", request_path(F.col("line")).alias("path")).observe(
+        observed, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("path").isNull()).alias("malformed"))
+    ranked = rank_rows(count_by(paths, ["log_file", "path"], "path"), ["log_file", "cnt", "path"])
+    text = F.concat_ws("\t", F.col("cnt").cast("string"), "path").alias("value")
+    ranked.sortWithinPartitions("log_file", "pos").select("log_file", text).write.partitionBy("log_file").text(output)
+    first = ranked.groupBy("log_file").agg(F.min("pos").alias("first"))
+    result = ranked.join(first, "log_file").select("log_file", (F.col("pos") - F.col("first") + 1).alias("pos"), "path", "cnt")
+    return JobReport(result, {k: int(v) for k, v in observed.get.items()}, {"reports": output})
+
+
+def path_hits_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``(log_file, pos, path, cnt)``: paths by hits ascending within each log file, ties by path."""
+    report = run_path_hits_per_file(_log(spark, folder, "log_file", "line"), scratch_path(spark, "path_hits_per_file"))
+    return report.save_counters("path_hits_report_per_file").result

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from linework.operators.ordering import ranked_counts
 from linework.operators.sketches import approx_distinct, frequent_items
-from linework.operators.text import line_token_totals, tokenize, word_count, word_file_counts
+from linework.operators.text import (file_keywords, line_token_totals, text_index, tokenize, word_count,
+                                     word_file_counts)
 from linework.plans.reports import JobReport
 from linework.session import scratch_path
 from linework.sources.patterns import load_pattern_sets
@@ -23,6 +24,8 @@ from linework.sources.textfiles import read_key_counts, write_key_values, write_
 
 # Skip-pattern sets deleted from lines by the scrubbed word count.
 SCRUB_SETS = ["punctuation", "stop-words"]
+# Skip-pattern sets deleted before words are indexed or compared between files.
+INDEX_SETS = ["punctuation"]
 
 
 def _lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -56,7 +59,7 @@ GROUP BY word
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts written as text to a fresh folder and read back: ``(word, cnt)``."""
     lines = _lines(spark, folder)
-    return run_word_count(lines, scratch_path(spark, "word_count")).log("word_count_job").result
+    return run_word_count(lines, scratch_path(spark, "word_count")).save_counters("word_count_job").result
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,3 +177,17 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """``(word, cnt)`` for every word holding at least 0.1 % of all tokens."""
     return frequent_items(tokenize(_lines(spark, folder)), "word", min_fraction=0.001)
+
+
+def text_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``(word, file_name, line_nos)``: a search index, written as a table to a new folder and read back."""
+    patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), INDEX_SETS)
+    path = scratch_path(spark, "text_index")
+    text_index(_lines(spark, folder, "file_name", "line_no", "line"), patterns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, pos, word, cnt, files, score)``: ten words that set each file apart from the others."""
+    patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), INDEX_SETS)
+    return file_keywords(_lines(spark, folder, "file_name", "line"), patterns)

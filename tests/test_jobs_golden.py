@@ -90,14 +90,22 @@ def test_common_friends(spark, tmp_dir):
     assert read_text(out) == ["A+B\tC  | 1", "A+C\tB D  | 2", "A+D\tC  | 1", "B+C\tA  | 1",
                               "B+D\tA C  | 2", "C+D\tA  | 1"]
     assert report.counters == {"lines": 6, "malformed": 1}
+    saved = report.save_counters("common_friends").outputs["counters"]
+    assert spark.read.json(saved).first().asDict() == report.counters
+    # an existing folder is refused before any line is read
+    unreadable = lists.where("raise_error('read') IS NULL")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        run_common_friends(unreadable, out)
+    assert len(read_text(out)) == 6
 
 
 def test_common_friends_repeats_and_long_lists(spark):
     adj = graph.parse_friend_lists(lines_df(spark, ["A->B B C", "Z->B C"], "list_id"))
     got = rows(graph.common_friends(adj))
     assert got == [("B", "B", ("A",), 1), ("B", "C", ("A", "A", "Z"), 3)]
-    # the spread path for long lists gives the same rows
-    assert rows(graph.common_friends(adj, long_list=1, spread_partitions=3)) == got
+    # lists cut into blocks give the same rows
+    for block in (1, 2):
+        assert rows(graph.common_friends(adj, block)) == got
 
 
 def test_common_friends_sum_law(spark):
@@ -106,7 +114,7 @@ def test_common_friends_sum_law(spark):
     names = [f"n{i}" for i in range(30)]
     lines = [f"p{i}->" + " ".join(rnd.choice(names) for _ in range(rnd.randint(0, 25))) for i in range(40)]
     adj = graph.parse_friend_lists(lines_df(spark, lines, "list_id"))
-    total = sum(r[0] for r in graph.common_friends(adj, long_list=10).select("cnt").collect())
+    total = sum(r[0] for r in graph.common_friends(adj, block=10).select("cnt").collect())
     sizes = [len(l.split("->")[1].split(" ")) if l.split("->")[1] else 0 for l in lines]
     assert total == sum(d * (d - 1) // 2 for d in sizes)
 
