@@ -102,7 +102,9 @@ def run_merge_tallies(tallies: DataFrame, output: str) -> JobReport:
     ranked = rank_rows(merged, [F.col("key").asc()]).select("pos", "key", "cnt", "sources")
     write_text(ranked, output, F.concat_ws("\t", "key", F.col("cnt").cast("string")),
                order_by=["pos"], presorted=True)
-    return JobReport(ranked, outputs={"merged": output})
+    counters = tallies.agg(F.count(F.lit(1)).alias("lines"),
+                           F.count_if(tally_count(F.col("line")).isNull()).alias("malformed")).first()
+    return JobReport(ranked, counters.asDict(), {"merged": output})
 
 
 MERGE_TALLY_COUNTS_SQL = r"""
