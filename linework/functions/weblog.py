@@ -68,7 +68,8 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 # checked; the rest of the line, after a space, may be anything.
 STRICT_HEAD = (
     r"(?s)\A([^\s]+) ([^\s]+) ([^\s]+) "
-    r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
+    r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/(?!0000)[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] "
+    r"[+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)\] "
     r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)\z"
 )
 
@@ -91,7 +92,9 @@ def _stamp(head: Column) -> Column:
 
 def is_well_formed(head: Column) -> Column:
     """True for a head (see :func:`request_head`) in log format that names an existing time."""
-    return head.rlike(STRICT_HEAD) & _stamp(head).isNotNull()
+    # Every month has days 1 to 28, so only later days need the calendar.
+    day = F.substring(head, F.instr(head, "[") + 1, 2)
+    return head.rlike(STRICT_HEAD) & (day.between("01", "28") | _stamp(head).isNotNull())
 
 
 def request_fields(head: Column) -> list[Column]:
