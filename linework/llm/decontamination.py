@@ -97,12 +97,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, shingle_words: int
         "size", "offset", F.xxhash64("part").alias("hash")).distinct()
     pieces = F.transform(F.sequence(F.lit(0), F.size("words") - shingle_words, F.lit(stride)), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.concat_ws(" ", F.slice("words", i + 1, shingle_words))).alias("hash")))
-    found = (documents.where(F.col("doc_id").isNotNull()).select("doc_id", own.alias("words"))
-             .where(F.size("words") >= shingle_words)
-             .select("doc_id", "words", F.explode(pieces).alias("piece")).select("doc_id", "words", "piece.*")
-             .join(F.broadcast(starts) if rows <= BROADCAST_ROWS else starts, "hash"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("size")))
-    windows = (found.select("doc_id", start.alias("start"), "size", F.slice("words", start + 1, F.col("size")).alias("words"))
+    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", own.alias("words")).where(
+        F.size("words") >= shingle_words)
+    # Words stay beside their pieces only while no exchange follows; else they are joined to what was found.
+    small = rows <= BROADCAST_ROWS
+    beside = ["words"] if small else []
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("total") - F.col("size")))
+    found = (texts.select("doc_id", *beside, F.size("words").alias("total"), F.explode(pieces).alias("piece"))
+             .select("doc_id", *beside, "total", "piece.*").join(F.broadcast(starts) if small else starts, "hash")
+             .select("doc_id", *beside, start.alias("start"), "size"))
+    if not small:
+        found = found.distinct().join(texts, "doc_id")
+    windows = (found.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
                .dropDuplicates(["doc_id", "start", "size"])
                .select("doc_id", "start", "size", shingles(F.col("words"), shingle_words).alias("window"))
                .withColumn("near", simhash(F.col("window"))).checkpoint())

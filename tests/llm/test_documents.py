@@ -117,7 +117,7 @@ def test_trie_join_finds_every_near_pair(monkeypatch, pairs_at_once):
     assert dict(enumerate(simhash.trie_links(values, 8, 3).tolist())) == components(range(len(values)), pairs)
 
 
-def test_benchmark_items_are_found_exact_and_nearly_so(spark, documents):
+def test_benchmark_items_are_found_exact_and_nearly_so(spark, documents, monkeypatch):
     rng = random.Random(9)
     items = [[f"item{i}x{j}" for j in range(n)] for i, n in enumerate([5, 9, 14, 30, 60])]
     filler = [f"filler{i}" for i in range(500)]
@@ -141,6 +141,8 @@ def test_benchmark_items_are_found_exact_and_nearly_so(spark, documents):
     left = {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()}
     assert left == {r.doc_id for r in docs.collect()} - {d for d, _ in found}
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)  # as for a large benchmark
+    assert {(r.doc_id, r.item_id): r for r in decontamination.find_passages(docs, benchmark).collect()} == found
 
 
 def test_sequences_hold_every_word_once(documents):
