@@ -12,6 +12,7 @@ of blocks is compared in a place of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -25,21 +26,31 @@ from linework.operators.components import component_parents
 
 BLOCK_ROWS = 1000
 BROADCAST_LISTS = 50_000
+# Cosines of vectors and pivots that a worker holds at once.
+COSINES_AT_ONCE = 4_000_000
 
 
 def choose_pivots(vectors: DataFrame, pivots: int) -> np.ndarray:
-    """Up to ``pivots`` unit vectors from a sample of eight times as many, no two of them alike.
+    """Up to ``pivots`` unit vectors (two at least) from a sample of eight times as many, no two of them alike.
 
     The sample is the rows with the smallest hashes of their id.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(8 * pivots).select("embedding").toArrow()
     if not len(sample):
         return np.zeros((0, 1))
-    chosen = []
-    for vector in unit_vectors(sample["embedding"].combine_chunks()):
-        if len(chosen) < pivots and (not chosen or (np.array(chosen) @ vector).max() < 0.8):
-            chosen.append(vector)
-    return np.array(chosen)
+    units = unit_vectors(sample["embedding"].combine_chunks())
+    chosen = units[:1]
+    for start in range(1, len(units), BLOCK_ROWS):
+        block = units[start:start + BLOCK_ROWS]
+        block = block[(block @ chosen.T).max(axis=1) < 0.8]
+        alike, own = block @ block.T >= 0.8, []
+        for i in range(len(block)):
+            if not alike[i, own].any():
+                own.append(i)
+        chosen = np.concatenate([chosen, block[own]])[:pivots]
+        if len(chosen) == pivots:
+            break
+    return chosen if len(chosen) > 1 else np.concatenate([chosen, -chosen])  # lists need two pivots
 
 
 def unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -56,6 +67,14 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left[:, :width] @ right[:, :width].T
 
 
+def _largest(values: np.ndarray, count: int) -> np.ndarray:
+    """Columns of the ``count`` largest values of each row, largest first."""
+    if count < values.shape[1]:
+        columns = np.argpartition(-values, count - 1, axis=1)[:, :count]
+        return np.take_along_axis(columns, np.argsort(-np.take_along_axis(values, columns, 1), axis=1), 1)
+    return np.argsort(-values, axis=1)
+
+
 def similar_vectors(distinct: DataFrame, least_cosine: float, pivots: int, nearest: int) -> DataFrame:
     """``(vec_id, links, root)``: for a vector, how many rows link to it and a vector of its group.
 
@@ -67,7 +86,9 @@ def similar_vectors(distinct: DataFrame, least_cosine: float, pivots: int, neare
 
     @F.arrow_udf("array<int>")
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        order = np.argsort(-_cosines(unit_vectors(vectors), reference), axis=1, kind="stable")[:, :nearest]
+        units, step = unit_vectors(vectors), max(1, COSINES_AT_ONCE // max(1, len(reference)))
+        order = np.concatenate([_largest(_cosines(units[i:i + step], reference), nearest)
+                                for i in range(0, max(1, len(units)), step)])
         return pa.FixedSizeListArray.from_arrays(pa.array(order.ravel().astype(np.int32)), order.shape[1]).cast(
             pa.list_(pa.int32()))
 
@@ -125,7 +146,7 @@ def similar_vectors(distinct: DataFrame, least_cosine: float, pivots: int, neare
     return entries.repartition("low", "high", "first", "second").mapInArrow(compare, "vec_id long, links long, root long")
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, pivots: int = 256,
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, least_pivots: int = 256,
                            nearest: int = 6) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)``, one row for each vector.
 
@@ -136,6 +157,9 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, pivot
     fewer components than another counts as filled up with zeros.  A vec_id belongs to one
     vector, so repeated rows count once; rows without a vec_id are left out.  Further
     columns are ignored.  Needs ``spark.checkpoint.dir``.
+
+    There are as many pivots as the square root of the number of different vectors, and
+    ``least_pivots`` at least, so lists don't get longer as the table grows.
     """
     rows = vectors.where(F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding")).distinct().checkpoint()
@@ -143,6 +167,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, pivot
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0))
     distinct = usable.groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    pivots = max(least_pivots, math.isqrt(distinct.count()))
     found = similar_vectors(distinct, least_cosine, pivots, nearest).checkpoint()
     parents = component_parents(found.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
