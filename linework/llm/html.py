@@ -29,6 +29,8 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"td", "th", "table", "button"}) for tag in (SPACED | PLAIN) - {
     "li", "dt", "dd", "tr", "caption", "body", "html"}}
+# What these elements can hold; any other tag or text in them ends them.
+LIMITED = {"head": {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 # Cells are filled up to the widest of their column that has at most this many characters.
 WIDEST_COLUMN = 40
@@ -51,7 +53,13 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
 
+    def end_limited(self, tag: str = "") -> None:
+        """End the current element if it can't hold the tag, or text if none is given."""
+        if tag not in LIMITED.get(self.open[-1].tag, {tag}):
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_limited(tag)
         ended, limits = IMPLIED_ENDS.get(tag, ((), ()))
         for i in range(len(self.open) - 1, 0, -1) if ended else ():
             if self.open[i].tag in limits:
@@ -81,6 +89,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_limited()
         if not self.open[-1].hidden:
             self.open[-1].children.append(data)
 
