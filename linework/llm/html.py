@@ -31,7 +31,8 @@ IMPLIED_ENDS = {
     "li", "dt", "dd", "tr", "caption", "body", "html"}}
 # What these elements can hold; any other tag or text in them ends them.
 LIMITED = {"head": {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}}
-UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
+UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 # Cells are filled up to the widest of their column that has at most this many characters.
 WIDEST_COLUMN = 40
 # Elements below this depth join their parent, as in browsers, and tables below this one their cell.
@@ -68,7 +69,8 @@ class TreeBuilder(HTMLParser):
                 del self.open[i:]
                 break
         own = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in own or bool(UNSEEN.search(own.get("style") or ""))
+        hidden = tag in HIDDEN or "hidden" in own or bool(
+            UNSEEN.search(STYLE_COMMENT.sub("", own.get("style") or "")))
         start = own.get("start") or ""
         if tag == "table" and sum(element.tag == "table" for element in self.open) >= DEEPEST_TABLE:
             tag = "div"
