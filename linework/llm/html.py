@@ -21,6 +21,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 PLAIN = {"div", "li", "dt", "dd", "tr", "section", "article", "header", "footer", "nav", "main", "aside", "form",
          "address", "figcaption", "fieldset", "details", "summary", "caption", "body", "html", "center"}
+# The parts of a table that can hold a tag; what else is open in them ends before it.
+TABLE_PARTS = {"table", "thead", "tbody", "tfoot"}
+HOLDERS = dict.fromkeys(["thead", "tbody", "tfoot", "caption", "colgroup"], {"table"}) | {
+    "td": TABLE_PARTS | {"tr"}, "th": TABLE_PARTS | {"tr"}, "tr": TABLE_PARTS, "col": {"table", "colgroup"}}
+# Tags in these elements belong to no table around them.
+APART = {"template", "noscript", "iframe", "title", "textarea", "svg"}
 # A start tag ends an open element of its row, unless one of the elements after it lies between.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -30,7 +36,8 @@ IMPLIED_ENDS = {
 } | {tag: ({"p"}, {"td", "th", "table", "button"}) for tag in (SPACED | PLAIN) - {
     "li", "dt", "dd", "tr", "caption", "body", "html"}}
 # What these elements can hold; any other tag or text in them ends them.
-LIMITED = {"head": {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}}
+LIMITED = {"head": {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"},
+           "colgroup": {"col", "template"}}
 UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
 STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 # Cells are filled up to the widest of their column that has at most this many characters.
@@ -59,9 +66,23 @@ class TreeBuilder(HTMLParser):
         if tag not in LIMITED.get(self.open[-1].tag, {tag}):
             self.open.pop()
 
+    def enter_table_part(self, tag: str) -> bool:
+        """End what is open in the part of a table that holds the tag; false outside of tables."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in HOLDERS[tag]:
+                del self.open[i + 1:]
+                if tag in ("td", "th") and self.open[i].tag != "tr":
+                    self.handle_starttag("tr", [])
+                return True
+            if self.open[i].tag in APART:
+                return True
+        return False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.end_limited(tag)
         ended, limits = IMPLIED_ENDS.get(tag, ((), ()))
+        if tag in HOLDERS and self.enter_table_part(tag):
+            ended = ()
         for i in range(len(self.open) - 1, 0, -1) if ended else ():
             if self.open[i].tag in limits:
                 break
@@ -129,20 +150,29 @@ class Lines:
             self.done.append("")
 
 
-def _visible_rows(table: Element) -> list[list[Element]]:
-    rows, waiting = [], [c for c in reversed(table.children) if isinstance(c, Element)]
+def _table_parts(table: Element) -> tuple[list[list[Element]], list[Element]]:
+    """Rows of visible cells, and blocks of what authors put between rows and cells by mistake."""
+    rows, others, waiting = [], [], [table]
     while waiting:
         element = waiting.pop()
-        if element.tag == "tr" and not element.hidden:
-            rows.append([c for c in element.children if isinstance(c, Element) and not c.hidden])
-        elif element.tag in ("thead", "tbody", "tfoot") and not element.hidden:
-            waiting += [c for c in reversed(element.children) if isinstance(c, Element)]
-    return rows
+        if element.hidden:
+            continue
+        tags = ("td", "th") if element.tag == "tr" else ("tr", "thead", "tbody", "tfoot", "caption", "colgroup", "col")
+        parts, other = [], Element("div")
+        for child in element.children:
+            (parts if isinstance(child, Element) and child.tag in tags else other.children).append(child)
+        if any(isinstance(child, Element) or not child.isspace() for child in other.children):
+            others.append(other)
+        if element.tag == "tr":
+            rows.append([cell for cell in parts if not cell.hidden])
+        else:
+            waiting += [part for part in reversed(parts) if part.tag not in ("caption", "colgroup", "col")]
+    return rows, others
 
 
-def _table_lines(table: Element) -> list[str]:
+def _table_lines(cells: list[list[Element]]) -> list[str]:
     """Cells side by side, each column as wide as its widest cell up to a limit."""
-    rows = [[render(cell) for cell in row] for row in _visible_rows(table)]
+    rows = [[render(cell) for cell in row] for row in cells]
     widths: dict[int, int] = {}
     for row in rows:
         for i, cell in enumerate(row):
@@ -182,10 +212,9 @@ def render(root: Element) -> list[str]:
             for child in item.children:
                 if isinstance(child, Element) and child.tag == "caption" and not child.hidden:
                     lines.done += render(child)
-            lines.done += _table_lines(item)
-            # What authors put between rows by mistake is shown, too.
-            waiting += [(c, as_is) for c in reversed(item.children) if isinstance(c, str) or c.tag not in (
-                "tr", "thead", "tbody", "tfoot", "caption", "colgroup", "col")]
+            rows, others = _table_parts(item)
+            lines.done += _table_lines(rows)
+            waiting += [(other, as_is) for other in reversed(others)]
             continue
         if tag in ("ul", "ol"):
             number = item.start
