@@ -65,13 +65,13 @@ def similarity(left: Column, right: Column) -> Column:
 
 def _blocks(fingerprint: Column, near: bool) -> Column:
     """Each block's number and value, and with ``near`` all values at most BLOCK_RADIUS bits away."""
-    entries = []
-    for i, (start, width) in enumerate(BLOCKS):
+    def entries(i: int, start: int, width: int) -> Column:
         value = F.shiftrightunsigned(fingerprint, start).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
         flips = F.expr(f"filter(sequence(0, {(1 << width) - 1}), x -> bit_count(x) <= {BLOCK_RADIUS})")
         values = F.transform(flips, value.bitwiseXOR) if near else F.array(value)
-        entries.append(F.transform(values, lambda v, i=i: F.struct(F.lit(i).alias("block"), v.alias("value"))))
-    return F.explode(F.concat(*entries))
+        return F.transform(values, lambda v: F.struct(F.lit(i).alias("block"), v.alias("value")))
+
+    return F.explode(F.concat(*(entries(i, *block) for i, block in enumerate(BLOCKS))))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
@@ -93,24 +93,40 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, shingle_words: int
     seen = items.agg(F.min(F.floor(n / (F.floor(n * unlike) + 1))), F.sum(n)).first()
     stride, rows = int(seen[0] or 1), seen[1] or 0
 
-    starts = items.select("size", F.posexplode("parts").alias("offset", "part")).select(
-        "size", "offset", F.xxhash64("part").alias("hash")).distinct()
+    hashes = items.select("size", F.explode("parts").alias("part")).select(
+        "size", F.xxhash64("part").alias("hash")).distinct()
     pieces = F.transform(F.sequence(F.lit(0), F.size("words") - shingle_words, F.lit(stride)), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.concat_ws(" ", F.slice("words", i + 1, shingle_words))).alias("hash")))
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", own.alias("words")).where(
         F.size("words") >= shingle_words)
     # Words stay beside their pieces only while no exchange follows; else they are joined to what was found.
     small = rows <= BROADCAST_ROWS
-    beside = ["words"] if small else []
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("total") - F.col("size")))
-    found = (texts.select("doc_id", *beside, F.size("words").alias("total"), F.explode(pieces).alias("piece"))
-             .select("doc_id", *beside, "total", "piece.*").join(F.broadcast(starts) if small else starts, "hash")
-             .select("doc_id", *beside, start.alias("start"), "size"))
+    hashes, beside = (F.broadcast(hashes), ["words"]) if small else (hashes, [])
+    found = (texts.select("doc_id", *beside, F.explode(pieces).alias("piece"))
+             .select("doc_id", *beside, "piece.*").join(hashes, "hash").select("doc_id", *beside, "at", "size"))
     if not small:
         found = found.distinct().join(texts, "doc_id")
-    windows = (found.withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
-               .dropDuplicates(["doc_id", "start", "size"])
-               .select("doc_id", "start", "size", shingles(F.col("words"), shingle_words).alias("window"))
+    # A region has the words of all windows over the shingle at `at`; `low` is its first word.
+    key = ["doc_id", "size", "at"]
+    regions = (found.withColumn("low", F.greatest(F.lit(0), F.col("at") - F.col("size") + shingle_words))
+               .withColumn("words", F.slice("words", F.col("low") + 1, F.col("at") - F.col("low") + F.col("size")))
+               .dropDuplicates(key).checkpoint())
+    shared = (regions.select(*key, F.posexplode(shingles(F.col("words"), shingle_words)).alias("offset", "part"))
+              .select(*key, "offset", F.xxhash64("part").alias("hash")).join(hashes, ["size", "hash"])
+              .groupBy(*key).agg(F.collect_list("offset").alias("shared")))
+    held = F.least(F.col("size"), F.size("words")) - shingle_words + 1
+    enough = (F.col("size") - shingle_words + 1 + held) * (least_similarity / (1 + least_similarity)) - 1e-6
+
+    def is_new(start: Column) -> Column:
+        """Whether a window has enough shared shingles and lies in no region before this one."""
+        inside = F.filter("shared", lambda i: (i >= start) & (i < start + held))
+        return (F.size(inside) >= enough) & ~F.exists(
+            inside, lambda i: (i + F.col("low") < F.col("at")) & ((i + F.col("low")) % stride == 0))
+
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - F.col("size"))), is_new)
+    windows = (regions.join(shared, key).withColumn("from", F.explode(starts))
+               .select("doc_id", (F.col("low") + F.col("from")).alias("start"), "size",
+                       shingles(F.slice("words", F.col("from") + 1, F.col("size")), shingle_words).alias("window"))
                .withColumn("near", simhash(F.col("window"))).checkpoint())
 
     index = items.select("item_id", "size", "fingerprint", _blocks(F.col("fingerprint"), near=True).alias("b"))

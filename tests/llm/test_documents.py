@@ -145,6 +145,17 @@ def test_benchmark_items_are_found_exact_and_nearly_so(spark, documents, monkeyp
     assert {(r.doc_id, r.item_id): r for r in decontamination.find_passages(docs, benchmark).collect()} == found
 
 
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_benchmark_items_are_found_with_parts_in_another_order(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
+    question, answer, other = ([f"{kind}{i}" for i in range(n)] for kind, n in (("q", 40), ("a", 10), ("o", 60)))
+    texts = [answer + question + other, other + answer + question, answer + question, (question + answer)[:47]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(question + answer))], "item_id long, text string")
+    found = {r.doc_id: (r.similarity, r.first_word) for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {0: (42 / 50, 0), 1: (42 / 50, 60), 2: (42 / 50, 0), 3: (43 / 46, 0)}
+
+
 def test_sequences_hold_every_word_once(documents):
     lengths = (16, 64, 128)
     rows = packing.pack_documents(documents, lengths).collect()
