@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm import decontamination, packing, quality, simhash, substrings
-from linework.llm.queries import ratings
+from linework.llm.queries import ratings, tokenizer_path
 from linework.session import scratch_path
 from linework.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, tokenizer_path())
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 Best fit with bins of variable capacity: pieces of text enter, longest first, the
 open sequence with the least free space that holds them.  If there is none, a
-sequence is opened at the length that costs least for each word it can expect to
+sequence is opened at the length that costs least for each token it can expect to
 hold.  At the end every sequence shrinks to the smallest permitted length that
 holds its contents.
 """
@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.bins import OpenBins
+from linework.llm.tokens import cut_text, token_count
 
-# Words packed at once; this bounds the memory of a task.
-LOT_WORDS = 2_000_000
-PACKED = ("sequence long, sequence_length int, position int, doc_id long, first_word long, n_words int, text string")
+# Tokens packed at once; this bounds the memory of a task.
+LOT_TOKENS = 2_000_000
+PACKED = ("sequence long, sequence_length int, position int, doc_id long, first_token long, n_tokens int, text string")
 
 
 def sequence_cost(length: int) -> float:
-    """Cost of training on a sequence: a fixed part, one for each word, and attention between words."""
+    """Cost of training on a sequence: a fixed part, one for each token, and attention between tokens."""
     return 128 + length + length ** 2 / 65536
 
 
@@ -34,7 +35,7 @@ def pack(sizes: Sequence[int], lengths: Sequence[int]) -> tuple[list[int], list[
     left, smallest = sum(sizes), min(sizes, default=0)
     free, bins, used = OpenBins(lengths[-1]), [0] * len(sizes), []
 
-    def cost_per_word(length: int, size: int) -> float:
+    def cost_per_token(length: int, size: int) -> float:
         held = min(length, left) if length - size >= smallest else size
         return sequence_cost(length) / held
 
@@ -42,7 +43,7 @@ def pack(sizes: Sequence[int], lengths: Sequence[int]) -> tuple[list[int], list[
         size = sizes[i]
         chosen = free.take_tightest(size)
         if chosen is None:
-            length = min((x for x in lengths if x >= size), key=lambda x: cost_per_word(x, size))
+            length = min((x for x in lengths if x >= size), key=lambda x: cost_per_token(x, size))
             chosen = len(used), length
             used.append(0)
         bins[i], space = chosen
@@ -52,14 +53,15 @@ def pack(sizes: Sequence[int], lengths: Sequence[int]) -> tuple[list[int], list[
     return bins, [next(x for x in lengths if x >= total) for total in used]
 
 
-def pack_documents(documents: DataFrame, lengths: Sequence[int] = (1024, 2048, 4096, 8192)) -> DataFrame:
-    """Every word of every document in a sequence, one row for each document or piece of one.
+def pack_documents(documents: DataFrame, tokenizer_path: str,
+                   lengths: Sequence[int] = (1024, 2048, 4096, 8192)) -> DataFrame:
+    """Every document in a sequence, one row for each document or piece of one.
 
-    Lengths are in words, separated by ASCII white space; a tokenizer's limit needs
-    ``lengths`` scaled by its tokens per word.  A document longer than the longest length is cut
-    into pieces of that length and a rest.  ``position`` orders the rows of a sequence
-    and ``first_word`` is the piece's place in its document.  Texts that are NULL or
-    have no words fill no sequence and give no row.  Rows without a doc_id and
+    Lengths are in tokens of the tokenizer, a file as for ``tokens.token_count``.  A
+    document longer than the longest length is cut into pieces that fit; joined, they
+    are its text with all white space.  ``position`` orders the rows of a sequence and
+    ``first_token`` is the piece's place in its document.  Texts that are NULL or
+    blank fill no sequence and give no row.  Rows without a doc_id and
     repeated rows are packed like others; further columns are ignored.
     """
     longest = max(lengths)
@@ -82,17 +84,20 @@ def pack_documents(documents: DataFrame, lengths: Sequence[int] = (1024, 2048, 4
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                words = text.as_py().split()
-                for start in range(0, len(words), longest):
-                    piece = words[start:start + longest]
-                    pieces.append((doc.as_py(), start, len(piece), b" ".join(piece).decode()))
-                waiting += len(words)
-                if waiting >= LOT_WORDS:
+            for doc, text, size in zip(batch["doc_id"].to_pylist(), batch["text"], batch["size"].to_pylist()):
+                text, start = text.as_py(), 0
+                if text.isspace() or not text:
+                    continue
+                for piece, n in [(text, size)] if size <= longest else cut_text(text, tokenizer_path, longest):
+                    pieces.append((doc, start, n, piece))
+                    start += n
+                waiting += start
+                if waiting >= LOT_TOKENS:
                     yield packed()
                     pieces, waiting = [], 0
         if pieces:
             yield packed()
 
     return documents.where(F.col("text").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(fill, PACKED)
+        F.col("doc_id").cast("long").alias("doc_id"), "text", token_count(F.col("text"), tokenizer_path).alias("size")
+    ).mapInArrow(fill, PACKED)

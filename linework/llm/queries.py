@@ -20,6 +20,10 @@ URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block",
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def ratings(labels: DataFrame) -> DataFrame:
     """``(doc_id, grade)``: one point for good quality and one for a text that isn't toxic."""
     return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).cast("int").alias("grade"))
@@ -50,8 +54,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 512."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return tokens.token_counts(read_table(spark, folder, "documents"), path, limit=512)
+    return tokens.token_counts(read_table(spark, folder, "documents"), tokenizer_path(), limit=512)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +71,7 @@ def selected_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of several lengths."""
-    return packing.pack_documents(read_table(spark, folder, "documents"))
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,39 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     return count(text)
 
 
+def cut_text(text: str, tokenizer_path: str, longest: int) -> list[tuple[str, int]]:
+    """Pieces of at most ``longest`` tokens that make up the text, and the tokens of each.
+
+    Cuts are made before words; only a longer run without white space is cut inside.
+    """
+    added, parts, end = _tokenizer(tokenizer_path)[1], [], 0
+    for token in added.finditer(text) if added else ():
+        parts += [(part, _pieces(tokenizer_path, part), False) for part in CUT.split(text[end:token.start()])]
+        parts.append((token[0], 1, False))
+        end = token.end()
+    parts += [(part, _pieces(tokenizer_path, part), False) for part in CUT.split(text[end:])]
+    parts.reverse()
+    pieces, own, held = [], [], 0
+    while parts:
+        part, size, apart = parts.pop()
+        if size > longest and len(part) > 1:
+            # Cut at the last blank before nearly as many characters as fit.
+            width, at, cuts = max(1, int(0.95 * len(part) * longest / size)), 0, [0]
+            while at + width < len(part):
+                blank = max(part.rfind(blank, at + 1, at + width + 1) for blank in " \n\t\r")
+                at = blank if blank > 0 else at + width
+                cuts.append(at)
+            cut = [part[i:j] for i, j in zip(cuts, [*cuts[1:], len(part)])]
+            parts += [(x, _pieces(tokenizer_path, x), apart or i > 0) for i, x in reversed(list(enumerate(cut)))]
+            continue
+        if own and (apart or held + size > longest):
+            pieces.append(("".join(own), held))
+            own, held = [], 0
+        own.append(part)
+        held += size
+    return [*pieces, ("".join(own), held)]
+
+
 def token_counts(documents: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)`` for every row.
 

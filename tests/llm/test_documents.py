@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from linework.llm import decontamination, packing, sharding, simhash, substrings
+from linework.llm.queries import tokenizer_path
 
 DOC_COLUMNS = "doc_id long, text string, lang string, fingerprint string, words string, quality string"
 
@@ -156,21 +158,24 @@ def test_benchmark_items_are_found_with_parts_in_another_order(spark, monkeypatc
     assert found == {0: (42 / 50, 0), 1: (42 / 50, 60), 2: (42 / 50, 0), 3: (43 / 46, 0)}
 
 
-def test_sequences_hold_every_word_once(documents):
-    lengths = (16, 64, 128)
-    rows = packing.pack_documents(documents, lengths).collect()
+def test_sequences_hold_every_text_once_within_their_tokens(spark, documents):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    lengths, odd = (16, 64, 128), ["中文字" * 300, "a\n  b\n\n" * 200, "x<|endoftext|> y" * 90, "Zm9v" * 400]
+    documents = documents.select("doc_id", "text").union(
+        spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
+    rows = packing.pack_documents(documents, tokenizer_path(), lengths).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
-        pieces[r.doc_id].append((r.first_word, r.text))
+        pieces[r.doc_id].append((r.first_token, r.text))
         sequences[r.sequence].append(r)
-        assert len(r.text.encode().split()) == r.n_words
-    whole = {i: b" ".join((t or "").encode().split()).decode() for i, t in ((r.doc_id, r.text) for r in documents.collect())}
-    assert {i: " ".join(t for _, t in sorted(p)) for i, p in pieces.items()} == {i: t for i, t in whole.items() if t}
+        assert len(tokenizer.encode(r.text, add_special_tokens=False).ids) == r.n_tokens
+    whole = {r.doc_id: r.text for r in documents.collect() if r.text and not r.text.isspace()}
+    assert {i: "".join(t for _, t in sorted(p)) for i, p in pieces.items()} == whole
     for own in sequences.values():
-        held = sum(r.n_words for r in own)
+        held = sum(r.n_tokens for r in own)
         assert {r.sequence_length for r in own} == {min(x for x in lengths if x >= held)}
         assert sorted(r.position for r in own) == list(range(len(own)))
-    assert sum(r.n_words for r in rows) > 0.85 * sum(own[0].sequence_length for own in sequences.values())
+    assert sum(r.n_tokens for r in rows) > 0.85 * sum(own[0].sequence_length for own in sequences.values())
 
 
 def test_equal_texts_share_a_shard_and_shards_are_even(spark, documents):
@@ -198,5 +203,5 @@ def test_a_large_group_gets_a_shard_of_its_own():
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for result in (substrings.remove_repeated_passages(empty), simhash.near_duplicates(empty),
-                   packing.pack_documents(empty), sharding.assign_shards(empty)):
+                   packing.pack_documents(empty, tokenizer_path()), sharding.assign_shards(empty)):
         assert result.count() == 0
