@@ -40,9 +40,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many words an earlier document already holds, and a digest of the others."""
+    """Per document, how many words an earlier document already holds, and a digest of the others, joined by single spaces."""
     cut = substrings.remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
-    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("cut.text", r"[ \t\n\r\f\x0B]+", " "))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

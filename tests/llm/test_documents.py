@@ -66,10 +66,18 @@ def test_repeated_passages_equal_a_search_over_all_windows(spark, documents, mon
     monkeypatch.setattr(substrings, "WORDS_AT_ONCE", at_once)
     expected = removed_by_hand({r.doc_id: r.text for r in documents.collect()}, 13)
     cut = substrings.remove_repeated_passages(documents).select("doc_id", "cut.*").collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, hashlib.sha256(r.text.encode()).hexdigest()) for r in cut} == expected
+    assert {r.doc_id: (r.n_words, r.n_removed, hashlib.sha256(b" ".join(r.text.encode().split())).hexdigest())
+            for r in cut} == expected
     assert sum(n for _, n, _ in expected.values()) > 1000
 
 
+def test_white_space_between_kept_words_stays(spark):
+    long = "\n".join(f"v{i}" for i in range(20))
+    df = spark.createDataFrame([(1, long), (2, f"  a\n\n  b\n{long}\n\tc  d\n"), (3, "x\n y")], "doc_id long, text string")
+    found = {r.doc_id: r.cut.text for r in substrings.remove_repeated_passages(df).collect()}
+    assert found == {1: long, 2: "  a\n\n  b\nc  d\n", 3: "x\n y"}
+
+
 def test_passages_of_rows_without_id_and_repeated_rows_stay(spark):
     long = " ".join(f"v{i}" for i in range(20))
     df = spark.createDataFrame([(None, long), (1, long), (1, long), (2, long), (3, None)], "doc_id long, text string")
