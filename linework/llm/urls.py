@@ -1,7 +1,7 @@
 """Allow or block addresses by host rules and a weighted vocabulary.
 
 Rules decide first: the longest rule that fits an address wins.  For all others an
-Aho-Corasick automaton finds the vocabulary's terms in host and path.  A term counts
+Aho-Corasick automaton finds the vocabulary's terms in all that follows ``://``.  A term counts
 only between characters that are no letters or digits.  One strict term blocks an
 address, and so do several distinct soft ones.
 """
@@ -60,7 +60,8 @@ def judge_url(url: Column, rules: Sequence[tuple[str, str, str]], vocabulary: Ma
             found = ADDRESS.search(url.as_py() or "")
             host, path = (found[1].translate(UPPER_TO_LOWER), found[2]) if found else ("", "")
             rule = next((r for r in by_length if path.startswith(r[2]) and f".{host}".endswith(f".{r[1]}")), None)
-            verdict = rule[0] if rule else "block" if blocked(f"{host}{path}".lower()) else "allow"
+            address = found.string[found.start() + 3:] if found else ""
+            verdict = rule[0] if rule else "block" if blocked(address.lower()) else "allow"
             rows.append({"host": host, "path": path, "rule": rule and rule[1] + rule[2], "verdict": verdict})
         return pa.array(rows, pa.struct([(name, pa.string()) for name in ("host", "path", "rule", "verdict")]))
 
