@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 ZERO = 1e-12
 # The driver adds up the sums of at most so many tasks, else other tasks do.
 SUMMED_BY_DRIVER = 500
+# Entries of vectors in a partition.
+VALUES_AT_ONCE = 4_000_000
 
 
 class Whitening(NamedTuple):
@@ -65,6 +67,13 @@ def _total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], size: int)
     return np.bincount(found["place"].to_numpy(), weights=found["total"].to_numpy(), minlength=size)
 
 
+def _fitted(vectors: DataFrame) -> DataFrame:
+    """The different usable vectors, in partitions of some size, since every pass costs time for each partition."""
+    rows = vectors.where(usable(F.col("embedding"))).select(F.col("embedding").cast("array<double>").alias("embedding"))
+    values = rows.agg(F.sum(F.size("embedding"))).first()[0] or 0
+    return rows.distinct().coalesce(1 + values // VALUES_AT_ONCE)
+
+
 def _orthogonal(vector: np.ndarray, others: np.ndarray) -> np.ndarray:
     """What is left of a vector without its parts along others, taken off twice against rounding."""
     for _ in range(2):
@@ -121,8 +130,7 @@ def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening | None:
     fewer components if the vectors vary in fewer directions.  Takes a pass over the
     vectors for each dimension, or less if few directions hold most of the variance.
     """
-    rows = vectors.where(usable(F.col("embedding"))).select(
-        F.col("embedding").cast("array<double>").alias("embedding")).distinct().persist()
+    rows = _fitted(vectors).persist()
     try:
         lengths = rows.agg(F.min(F.size("embedding")), F.max(F.size("embedding")), F.count(F.lit(1))).first()
         if not lengths[2]:
@@ -165,8 +173,6 @@ def whiten(vector: Column, model: Whitening) -> Column:
 
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
     """How far the covariance of the whitened vectors, copies counted once, is from the identity, at its worst entry."""
-    rows = vectors.where(usable(F.col("embedding"))).select(
-        F.col("embedding").cast("array<double>").alias("embedding")).distinct()
     size = len(model.deviations)
     if not size:
         return 0.0
@@ -175,6 +181,6 @@ def identity_error(vectors: DataFrame, model: Whitening) -> float:
         own = model.apply(x)
         return np.append(own.T @ own, own.sum(axis=0))
 
-    total = _total(rows, moments, size * size + size) / model.count
+    total = _total(_fitted(vectors), moments, size * size + size) / model.count
     means = total[size * size:]
     return float(np.abs(total[:size * size].reshape(size, size) - np.outer(means, means) - np.eye(size)).max())
