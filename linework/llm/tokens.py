@@ -9,7 +9,6 @@ bytes than the table has.  No token ids are built for a text.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,28 +17,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# No pre-token reaches over a blank between two visible characters, except that the blank
-# can start one.  Cutting there gives short strings that repeat.
-CUT = re.compile(r"(?<=\S)(?= \S)")
+from linework.llm.words import VISIBLE, byte_set, join_parts, portions
+
+ASCII = byte_set((0x21, 0x7E))
+# First bytes of characters that are no white space; the other characters beyond ASCII may be.
+LETTERS = ASCII | (byte_set((0xC3, 0xF4)) & ~byte_set((0xE1, 0xE3)))
+# A worker keeps the counts of so many parts of a text, if they are short.
+KEPT_PARTS, KEPT_BYTES = 400_000, 40
+# Bytes of texts whose tokens are counted at once.
+COUNTED_BYTES = 8_000_000
+
+
+class PartCounter:
+    """Counts tokens of parts of texts that the tokenizer never joins."""
+
+    def __init__(self, path: str):
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.leading = LETTERS.copy()
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            self.leading[token.content.encode()[0]] = False
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts in a row, and the number of each text's first part.
+
+        No pre-token has white space after a visible character, and a single space belongs
+        to the visible character after it.  White space before an added token stays together.
+        """
+        def starts(data: np.ndarray) -> np.ndarray:
+            after = ~VISIBLE[data[1:]] & ASCII[data[:-1]]
+            after[:-1] |= (data[1:-1] == 0x20) & self.leading[data[2:]]
+            return after
+
+        return join_parts(texts, starts)
+
+    def count(self, parts: pa.Array) -> np.ndarray:
+        """The number of tokens of each part."""
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        counts = list(map(self.known.get, distinct))
+        new = [i for i, n in enumerate(counts) if n is None]
+        for start in range(0, len(new), 5000):
+            some = [distinct[i] for i in new[start:start + 5000]]
+            found = list(map(len, self.tokenizer.encode_batch_fast([part.decode() for part in some], add_special_tokens=False)))
+            for i, n in zip(new[start:], found):
+                counts[i] = n
+            # Frequent parts come early, so those that come once this is full are mostly rare.
+            if len(self.known) + len(some) <= KEPT_PARTS:
+                self.known.update((part, n) for part, n in zip(some, found) if len(part) <= KEPT_BYTES)
+        return np.array(counts, dtype=np.int64)[coded.indices.to_numpy()]
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, re.Pattern | None]:
-    """The tokenizer and a pattern of its added tokens, which it looks for in texts."""
-    tokenizer = Tokenizer.from_file(path)
-    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    return tokenizer, re.compile("|".join(sorted(added, key=len, reverse=True))) if added else None
-
-
-# Strings whose counts are joined at once; this bounds the memory of a worker.
-PARTS_AT_ONCE = 500_000
-
-
-# A worker keeps counts from one task to the next; what falls out is counted again.
-@lru_cache(maxsize=400_000)
-def _pieces(path: str, part: str) -> int:
-    tokenizer = _tokenizer(path)[0]
-    return sum(len(tokenizer.model.tokenize(token)) for token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part))
+def part_counter(path: str) -> PartCounter:
+    """The counter of a tokenizer, which a worker keeps from one task to the next."""
+    return PartCounter(path)
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
@@ -51,33 +82,13 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     """
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        added = _tokenizer(tokenizer_path)[1]
-        parts, rows, lengths, totals = [], [], [], np.zeros(len(texts), dtype=np.int64)
-
-        def join_counts() -> None:
-            coded = pa.array(parts, pa.string()).dictionary_encode()
-            pieces = np.array([_pieces(tokenizer_path, x) for x in coded.dictionary.to_pylist()], dtype=np.int64)
-            np.add.at(totals, np.repeat(rows, lengths), pieces[coded.indices.to_numpy()])
-            for used in (parts, rows, lengths):
-                used.clear()
-
-        for i, value in enumerate(texts):
-            before, value = len(parts), value.as_py() or ""
-            if added and added.search(value):
-                totals[i] = len(added.findall(value))
-                for stretch in added.split(value):
-                    parts += CUT.split(stretch)
-            else:
-                parts += CUT.split(value)
-            rows.append(i)
-            lengths.append(len(parts) - before)
-            if len(parts) >= PARTS_AT_ONCE:
-                join_counts()
-        if parts:
-            join_counts()
-        return pa.array(totals)
-
-    return count(text)
+        counter, totals = part_counter(tokenizer_path), [np.zeros(0, dtype=np.int64)]
+        for some in portions(texts, COUNTED_BYTES):
+            parts, first = counter.split(some)
+            totals.append(np.diff(np.append(0, np.cumsum(counter.count(parts)))[first]))
+        return pa.array(np.concatenate(totals))
+
+    return count(text.cast("binary"))
 
 
 def cut_text(text: str, tokenizer_path: str, longest: int) -> list[tuple[str, int]]:
@@ -85,16 +96,16 @@ def cut_text(text: str, tokenizer_path: str, longest: int) -> list[tuple[str, in
 
     Cuts are made before words; only a longer run without white space is cut inside.
     """
-    added, parts, end = _tokenizer(tokenizer_path)[1], [], 0
-    for token in added.finditer(text) if added else ():
-        parts += [(part, _pieces(tokenizer_path, part), False) for part in CUT.split(text[end:token.start()])]
-        parts.append((token[0], 1, False))
-        end = token.end()
-    parts += [(part, _pieces(tokenizer_path, part), False) for part in CUT.split(text[end:])]
-    parts.reverse()
+    counter = part_counter(tokenizer_path)
+
+    def sized(parts: pa.Array) -> zip:
+        return zip([part.decode() for part in parts.to_pylist()], counter.count(parts).tolist())
+
+    waiting = [(part, size, False) for part, size in sized(counter.split(pa.array([text.encode()]))[0])]
+    waiting.reverse()
     pieces, own, held = [], [], 0
-    while parts:
-        part, size, apart = parts.pop()
+    while waiting:
+        part, size, apart = waiting.pop()
         if size > longest and len(part) > 1:
             # Cut at the last blank before nearly as many characters as fit.
             width, at, cuts = max(1, int(0.95 * len(part) * longest / size)), 0, [0]
@@ -102,8 +113,8 @@ def cut_text(text: str, tokenizer_path: str, longest: int) -> list[tuple[str, in
                 blank = max(part.rfind(blank, at + 1, at + width + 1) for blank in " \n\t\r")
                 at = blank if blank > 0 else at + width
                 cuts.append(at)
-            cut = [part[i:j] for i, j in zip(cuts, [*cuts[1:], len(part)])]
-            parts += [(x, _pieces(tokenizer_path, x), apart or i > 0) for i, x in reversed(list(enumerate(cut)))]
+            cut = pa.array([part[i:j].encode() for i, j in zip(cuts, [*cuts[1:], len(part)])])
+            waiting += [(x, n, apart or i > 0) for i, (x, n) in reversed(list(enumerate(sized(cut))))]
             continue
         if own and (apart or held + size > longest):
             pieces.append(("".join(own), held))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -84,16 +84,34 @@ def portions(texts: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
             yield texts[start:end]
 
 
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each starts, with the end of the last."""
+    if texts.null_count:
+        texts = pc.fill_null(texts, b"")
+    ends = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+
+
+def join_parts(texts: pa.Array, starts: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut into parts, and the number of each text's first part, with that of all parts at the end.
+
+    ``starts`` says for all bytes but the first whether a part starts there, besides those where a text does.
+    """
+    data, ends = _bytes(texts)
+    cut = np.zeros(len(data), dtype=bool)
+    cut[ends[:-1][np.diff(ends) > 0]] = True
+    if len(data) > 1:
+        cut[1:] |= starts(data)
+    cuts = np.flatnonzero(cut)
+    return _binary(data, np.append(cuts, len(data)) if len(cuts) else np.zeros(1, dtype=np.int64)), np.searchsorted(cuts, ends)
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray = VISIBLE, change: np.ndarray | None = None) -> Words:
     """Split binary texts into runs of the given bytes; a NULL counts as an empty text.
 
     ``change`` gives each byte another value first, such as its lower-case letter.
     """
-    if texts.null_count:
-        texts = pc.fill_null(texts, b"")
-    ends = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0]:ends[-1]]
-    ends -= ends[0]
+    data, ends = _bytes(texts)
     inside = word_bytes[data]
     starts, stops = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
