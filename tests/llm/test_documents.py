@@ -61,9 +61,11 @@ def removed_by_hand(rows: dict[int, str | None], window: int) -> dict[int, tuple
     return out
 
 
-@pytest.mark.parametrize("at_once, bucket_bytes", [(1_500_000, 8_000_000), (400, 3000)])
-def test_repeated_passages_equal_a_search_over_all_windows(spark, documents, monkeypatch, at_once, bucket_bytes):
+@pytest.mark.parametrize("at_once, most", [(1_500_000, 3_000_000), (400, 3_000_000), (400, 100)])
+def test_repeated_passages_equal_a_search_over_all_windows(spark, documents, monkeypatch, at_once, most):
     monkeypatch.setattr(substrings, "WORDS_AT_ONCE", at_once)
+    monkeypatch.setattr(substrings, "MATCHED_BYTES", 6 * at_once)
+    monkeypatch.setattr(substrings, "MOST_WORDS", most)  # beyond it, windows are dealt out again
     expected = removed_by_hand({r.doc_id: r.text for r in documents.collect()}, 13)
     cut = substrings.remove_repeated_passages(documents).select("doc_id", "cut.*").collect()
     assert {r.doc_id: (r.n_words, r.n_removed, hashlib.sha256(b" ".join(r.text.encode().split())).hexdigest())
