@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # A token is a run of letters and digits, or of other visible characters.
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 # Bytes of text whose tokens a worker holds at once.
-PORTION_BYTES = 4_000_000
+PORTION_BYTES = 1_000_000
 
 
 class OrdinalModel(NamedTuple):

@@ -25,6 +25,15 @@ def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 VISIBLE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
 
 
+def indices(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each begin on, as many as its length says, in a row."""
+    before = np.cumsum(lengths) - lengths
+    kind = np.int32 if len(begins) and max((begins + lengths).max(), lengths.sum()) < 1 << 31 else np.int64
+    found = np.repeat((begins - before).astype(kind), lengths)
+    found += np.arange(len(found), dtype=kind)
+    return found
+
+
 class Words(NamedTuple):
     """The words of several texts.
 
@@ -42,9 +51,7 @@ class Words(NamedTuple):
     def gather(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
         """The chosen words as a binary array; words are given by number, also repeatedly."""
         begins, lengths = self.begins[chosen], self.lengths[chosen]
-        ends = np.append(0, np.cumsum(lengths))
-        at = np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)
-        return _binary(self.data[at], ends)
+        return _binary(self.data[indices(begins, lengths)], np.append(0, np.cumsum(lengths)))
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
