@@ -17,9 +17,20 @@ from linework.session import scratch_path
 from linework.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, others)``, so that no other column can clash with those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_apart`` put away, in their order."""
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are probably of low quality or toxic."""
-    return quality.select_documents(docs, ratings(read_table(spark, folder, "labels"))).select(*docs.columns)
+    good = quality.select_documents(_apart(docs), ratings(read_table(spark, folder, "labels")))
+    return _together(good, docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,12 +40,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents with nothing else go."""
-    cut = substrings.remove_repeated_passages(docs)
+    cut = substrings.remove_repeated_passages(_apart(docs))
     changed = F.col("cut.n_removed") > 0
     kept = cut.where(~changed | (F.col("cut.n_removed") < F.col("cut.n_words")))
     text = F.when(changed, F.col("cut.text")).otherwise(F.col("text"))
-    return kept.withColumn("text", text).withColumn(
-        "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    length = F.when(changed, F.length("text").cast("long")).otherwise(F.col("others.n_chars"))
+    return _together(kept.withColumn("text", text).withColumn("others", F.col("others").withField("n_chars", length)),
+                     docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
