@@ -19,9 +19,12 @@ from tokenizers import Tokenizer
 
 from linework.llm.words import VISIBLE, byte_set, join_parts, portions
 
-ASCII = byte_set((0x21, 0x7E))
+# Kinds of ASCII characters; others and white space have kind 0.
+LETTER, DIGIT, MARK = 1, 2, 3
+KINDS = np.select([byte_set((0x41, 0x5A), (0x61, 0x7A)), byte_set((0x30, 0x39)), byte_set((0x21, 0x7E))],
+                  [LETTER, DIGIT, MARK]).astype(np.uint8)
 # First bytes of characters that are no white space; the other characters beyond ASCII may be.
-LETTERS = ASCII | (byte_set((0xC3, 0xF4)) & ~byte_set((0xE1, 0xE3)))
+VISIBLE_START = byte_set((0x21, 0x7E), (0xC3, 0xF4)) & ~byte_set((0xE1, 0xE3))
 # A worker keeps the counts of so many parts of a text, if they are short.
 KEPT_PARTS, KEPT_BYTES = 400_000, 40
 # Bytes of texts whose tokens are counted at once.
@@ -33,22 +36,38 @@ class PartCounter:
 
     def __init__(self, path: str):
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        self.leading = LETTERS.copy()
-        for token in self.tokenizer.get_added_tokens_decoder().values():
-            self.leading[token.content.encode()[0]] = False
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The parts of all texts in a row, and the number of each text's first part.
+        """The parts of all texts in a row, and the number of each text's first part."""
+        return join_parts(texts, self._starts)
 
-        No pre-token has white space after a visible character, and a single space belongs
-        to the visible character after it.  White space before an added token stays together.
-        """
-        def starts(data: np.ndarray) -> np.ndarray:
-            after = ~VISIBLE[data[1:]] & ASCII[data[:-1]]
-            after[:-1] |= (data[1:-1] == 0x20) & self.leading[data[2:]]
-            return after
+    def _starts(self, data: np.ndarray) -> np.ndarray:
+        """For all bytes but the first, whether no pre-token reaches over their start.
 
-        return join_parts(texts, starts)
+        A pre-token has one kind of visible characters and at most one space before them;
+        only an apostrophe can go together with letters after it.
+        """
+        kind = KINDS[data]
+        accented = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ without × and ÷
+        kind[:-1][accented] = kind[1:][accented] = LETTER
+        before, here = kind[:-1], kind[1:]
+        starts = (before > 0) & (before != here) & ((here > 0) | ~VISIBLE[data[1:]])
+        starts &= (data[:-1] != 0x27) | (here != LETTER)
+        starts[:-1] |= (data[1:-1] == 0x20) & VISIBLE_START[data[2:]]
+        text = data.tobytes()
+        for token in self.added:
+            at = text.find(token)
+            while at >= 0:
+                # The token is on its own, and white space before it stays together.
+                starts[at:at + len(token) - 1] = False
+                starts[max(0, at - 1):at] = starts[at + len(token) - 1:at + len(token)] = True
+                blank = at - 1
+                while blank > 0 and not VISIBLE[data[blank]] and not VISIBLE[data[blank - 1]]:
+                    starts[blank - 1] = False
+                    blank -= 1
+                at = text.find(token, at + len(token))
+        return starts
 
     def count(self, parts: pa.Array) -> np.ndarray:
         """The number of tokens of each part."""
