@@ -17,6 +17,11 @@ from linework.session import scratch_path
 from linework.sources.tables import read_table
 
 
+def _read_in_portions(spark: SparkSession) -> None:
+    """Texts can be long, so Python workers get 8 MB of them at once, not Spark's usual 64."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def _apart(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, others)``, so that no other column can clash with those that an operator adds."""
     return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
@@ -29,17 +34,20 @@ def _together(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are probably of low quality or toxic."""
+    _read_in_portions(spark)
     good = quality.select_documents(_apart(docs), ratings(read_table(spark, folder, "labels")))
     return _together(good, docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    _read_in_portions(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, distance=3).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents with nothing else go."""
+    _read_in_portions(spark)
     cut = substrings.remove_repeated_passages(_apart(docs))
     changed = F.col("cut.n_removed") > 0
     kept = cut.where(~changed | (F.col("cut.n_removed") < F.col("cut.n_words")))
@@ -51,11 +59,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    _read_in_portions(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences."""
+    _read_in_portions(spark)
     return packing.pack_documents(docs, tokenizer_path())
 
 
