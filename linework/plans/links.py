@@ -27,7 +27,8 @@ from linework.operators.counting import count_by
 from linework.operators.linkgraph import link_graph, pagerank
 from linework.operators.ordering import ranked_counts
 from linework.plans.reports import JobReport
-from linework.session import scratch_path
+from linework.session import output_path
+from linework.sources.outputs import replace_outputs
 from linework.sources.patterns import load_pattern_sets
 from linework.sources.tables import read_table
 from linework.sources.textfiles import read_key_counts, write_key_values, write_text
@@ -118,9 +119,9 @@ def run_ranked_links(pages: DataFrame, counts_out: str, report_out: str,
 def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
             sets: Sequence[str]) -> DataFrame:
     patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), sets) if sets else []
-    out = scratch_path(spark, name)
-    report = run_ranked_links(_pages(spark, folder), f"{out}/counts", f"{out}/report",
-                              case_sensitive, patterns)
+    out = output_path(spark, name)
+    report = replace_outputs(spark, [f"{out}/counts", f"{out}/report"], lambda counts, ranked: run_ranked_links(
+        _pages(spark, folder), counts, ranked, case_sensitive, patterns))
     return report.save_counters(name).result
 
 

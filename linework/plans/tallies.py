@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from linework.functions.tally import tally_count, tally_key
 from linework.operators.ordering import rank_rows
 from linework.plans.reports import JobReport
-from linework.session import scratch_path
+from linework.session import output_path, scratch_path
+from linework.sources.outputs import replace_outputs
 from linework.sources.tables import read_table, set_aside
 from linework.sources.textfiles import write_text
 
@@ -89,7 +90,8 @@ FROM (""" + PARSE_TALLY_LINES_SQL + ")"
 
 def sort_by_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """``(pos, cnt, key)``: every valid line ordered by count ascending, ties by key."""
-    report = run_sort_by_count(_tallies(spark, folder), scratch_path(spark, "sort_by_count"))
+    report = replace_outputs(spark, [output_path(spark, "sort_by_count")],
+                             lambda out: run_sort_by_count(_tallies(spark, folder), out))
     return report.save_counters("sort_by_count_job").result
 
 

@@ -3,11 +3,14 @@
 Each reads text files (a file, a folder or a glob) line by line and writes
 text outputs, so existing text-file pipelines can switch over unchanged.
 Skip patterns come from text files with one Java regex per line.
+
+Outputs are new folders.  With ``replace`` a job can run again and again for the same outputs;
+the last result is then in the folder that :func:`linework.sources.outputs.current_output` gives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from linework.plans.reports import JobReport
 from linework.plans.tallies import run_sort_by_count
 from linework.plans.weblogs import run_ranked_paths
 from linework.plans.words import run_word_count
+from linework.sources.outputs import replace_outputs
 from linework.sources.patterns import MAX_PATTERNS, InvalidPatternError, compiles
 from linework.sources.textfiles import read_lines
 
@@ -26,8 +30,8 @@ from linework.sources.textfiles import read_lines
 def check_paths(inputs: Sequence[str], outputs: Sequence[str]) -> None:
     """Refuse an output that equals or lies inside an input, or another output.
 
-    A job replaces or creates its outputs, so such a path would destroy the
-    data it is about to read.
+    A job creates its outputs, so such a path would mix them with the data
+    it is about to read.
     """
     def norm(p: str) -> str:
         return p.rstrip("/") + "/"
@@ -57,6 +61,11 @@ def patterns_from_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(r.pattern for r in found))
 
 
+def _write(spark: SparkSession, paths: Sequence[str], replace: bool, job: Callable[..., JobReport]) -> JobReport:
+    """Run a job into new folders, or with ``replace`` into runs of which the last one counts."""
+    return replace_outputs(spark, paths, job) if replace else job(*paths)
+
+
 def word_count(spark: SparkSession, input_path: str, output: str) -> JobReport:
     """``word TAB cnt`` lines for every token of the input; fails if ``output`` exists."""
     check_paths([input_path], [output])
@@ -64,23 +73,24 @@ def word_count(spark: SparkSession, input_path: str, output: str) -> JobReport:
 
 
 def ranked_paths(spark: SparkSession, input_path: str, counts: str, report: str,
-                 case_sensitive: bool = True, skip_files: Sequence[str] = ()) -> JobReport:
+                 case_sensitive: bool = True, skip_files: Sequence[str] = (), replace: bool = False) -> JobReport:
     """Access-log lines to ``path TAB cnt`` counts, then the ``cnt TAB path`` report."""
     check_paths([input_path, *skip_files], [counts, report])
-    return run_ranked_paths(read_lines(spark, input_path), counts, report, case_sensitive,
-                            patterns_from_files(spark, skip_files))
+    patterns = patterns_from_files(spark, skip_files)
+    return _write(spark, [counts, report], replace, lambda a, b: run_ranked_paths(
+        read_lines(spark, input_path), a, b, case_sensitive, patterns))
 
 
 def ranked_links(spark: SparkSession, input_path: str, counts: str, report: str,
-                 case_sensitive: bool = True, skip_files: Sequence[str] = ()) -> JobReport:
+                 case_sensitive: bool = True, skip_files: Sequence[str] = (), replace: bool = False) -> JobReport:
     """HTML lines to ``link TAB cnt`` counts, then the ``cnt TAB link`` report.
 
     Text files are already split into lines, so each line is one page here.
     """
     check_paths([input_path, *skip_files], [counts, report])
     pages = read_lines(spark, input_path).withColumnRenamed("line", "html")
-    return run_ranked_links(pages, counts, report, case_sensitive,
-                            patterns_from_files(spark, skip_files))
+    patterns = patterns_from_files(spark, skip_files)
+    return _write(spark, [counts, report], replace, lambda a, b: run_ranked_links(pages, a, b, case_sensitive, patterns))
 
 
 def common_friends(spark: SparkSession, input_path: str, output: str) -> JobReport:
@@ -89,19 +99,25 @@ def common_friends(spark: SparkSession, input_path: str, output: str) -> JobRepo
     return run_common_friends(_numbered(spark, input_path, "list_id"), output)
 
 
-def prime_products(spark: SparkSession, input_path: str, primes: str, products: str) -> JobReport:
-    """Integer lines to ``prime TAB n`` lines, then ``product TAB a | b`` lines."""
+def prime_products(spark: SparkSession, input_path: str, primes: str, products: str, compat: bool = False,
+                   replace: bool = False) -> JobReport:
+    """Integer lines to ``prime TAB n`` lines, then ``product TAB a | b`` lines.
+
+    ``compat`` gives the results of a trial-division filter that lets negative numbers
+    through and multiplies in 32 bits.
+    """
     check_paths([input_path], [primes, products])
-    return run_prime_products(_numbered(spark, input_path, "line_id"), primes, products)
+    return _write(spark, [primes, products], replace, lambda a, b: run_prime_products(
+        _numbered(spark, input_path, "line_id"), a, b, compat=compat, negatives=compat))
 
 
-def prime_filter(spark: SparkSession, input_path: str, primes: str) -> JobReport:
-    """Integer lines to ``prime TAB n`` lines in one file."""
+def prime_filter(spark: SparkSession, input_path: str, primes: str, compat: bool = False, replace: bool = False) -> JobReport:
+    """Integer lines to ``prime TAB n`` lines in one file; with ``compat`` negative numbers count as primes."""
     check_paths([input_path], [primes])
-    return run_prime_filter(_numbered(spark, input_path, "line_id"), primes)
+    return _write(spark, [primes], replace, lambda a: run_prime_filter(_numbered(spark, input_path, "line_id"), a, compat))
 
 
-def sort_by_count(spark: SparkSession, input_path: str, output: str) -> JobReport:
+def sort_by_count(spark: SparkSession, input_path: str, output: str, replace: bool = False) -> JobReport:
     """``key TAB count`` lines to ``count TAB key`` lines, ascending by count."""
     check_paths([input_path], [output])
-    return run_sort_by_count(read_lines(spark, input_path), output)
+    return _write(spark, [output], replace, lambda a: run_sort_by_count(read_lines(spark, input_path), a))

@@ -38,7 +38,8 @@ from linework.operators.weblogs import (
     unique_requests,
 )
 from linework.plans.reports import JobReport
-from linework.session import scratch_path
+from linework.session import output_path
+from linework.sources.outputs import replace_outputs
 from linework.sources.patterns import load_pattern_sets
 from linework.sources.tables import read_table, set_aside
 from linework.sources.textfiles import read_key_counts, write_key_values, write_text
@@ -94,9 +95,9 @@ FROM (""" + PATH_HITS_SQL + ")"
 def _ranked(spark: SparkSession, folder: str, name: str, case_sensitive: bool,
             sets: Sequence[str]) -> DataFrame:
     patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), sets) if sets else []
-    out = scratch_path(spark, name)
-    report = run_ranked_paths(_log(spark, folder), f"{out}/counts", f"{out}/report",
-                              case_sensitive, patterns)
+    out = output_path(spark, name)
+    report = replace_outputs(spark, [f"{out}/counts", f"{out}/report"], lambda counts, ranked: run_ranked_paths(
+        _log(spark, folder), counts, ranked, case_sensitive, patterns))
     return report.save_counters(name).result
 
 
@@ -363,5 +364,6 @@ def run_path_hits_per_file(log: DataFrame, output: str) -> JobReport:
 
 def path_hits_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """``(log_file, pos, path, cnt)``: paths by hits ascending within each log file, ties by path."""
-    report = run_path_hits_per_file(_log(spark, folder, "log_file", "line"), scratch_path(spark, "path_hits_per_file"))
+    log = _log(spark, folder, "log_file", "line")
+    report = replace_outputs(spark, [output_path(spark, "path_hits_per_file")], lambda out: run_path_hits_per_file(log, out))
     return report.save_counters("path_hits_report_per_file").result

@@ -61,6 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """The folder for the outputs of a job, the same in every run: below ``spark.checkpoint.dir`` as it is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/outputs/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

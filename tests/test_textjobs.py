@@ -6,10 +6,14 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from linework.__main__ import main
-from linework.plans import textjobs
+from linework.plans import primes, tallies, textjobs, weblogs
+from linework.session import output_path
+from linework.sources.outputs import current_output, published_runs, replace_outputs
 from linework.sources.patterns import InvalidPatternError
+from linework.sources.textfiles import write_text
 
 
 def write(path, lines):
@@ -75,3 +79,44 @@ def test_outputs_may_not_overlap_inputs(spark, tmp_dir):
     with pytest.raises(ValueError):
         textjobs.ranked_paths(spark, src, f"{tmp_dir}/out", f"{tmp_dir}/out/report")
     assert open(src, encoding="utf-8").read() == "a\t1\n"
+
+
+def test_outputs_can_be_replaced_and_a_stopped_run_changes_nothing(spark, tmp_dir):
+    src = write(f"{tmp_dir}/log.txt", [log_line("/a"), log_line("/b"), log_line("/b")])
+    counts, report = f"{tmp_dir}/c", f"{tmp_dir}/r"
+    with pytest.raises(FileNotFoundError):
+        current_output(spark, report)
+    textjobs.ranked_paths(spark, src, counts, report, replace=True)
+    first = current_output(spark, report)
+    assert read_parts(first) == ["1\t/a", "2\t/b"]
+
+    def stopped(new_counts, new_report):
+        write_text(spark.range(3), new_counts, F.col("id").cast("string"))
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        replace_outputs(spark, [counts, report], stopped)
+    assert current_output(spark, report) == first
+    write(f"{tmp_dir}/log.txt", [log_line("/c")])
+    textjobs.ranked_paths(spark, src, counts, report, replace=True)
+    assert read_parts(current_output(spark, report)) == ["1\t/c"]
+    assert read_parts(current_output(spark, counts)) == ["/c\t1"]
+    assert read_parts(first) == ["1\t/a", "2\t/b"]  # earlier runs stay
+
+
+def test_jobs_replace_their_outputs(spark, sf001):
+    for job in (weblogs.ranked_paths_job, tallies.sort_by_count_job, primes.prime_filter_job):
+        assert job(spark, sf001).count() == job(spark, sf001).count() > 0
+    path = output_path(spark, "ranked_paths")
+    assert published_runs(spark, f"{path}/report").count() >= 2
+
+
+def test_negative_numbers_pass_as_primes_on_request(spark, tmp_dir):
+    src = write(f"{tmp_dir}/n.txt", ["-4", "3", "4", "46349"])
+    textjobs.prime_filter(spark, src, f"{tmp_dir}/p1")
+    textjobs.prime_filter(spark, src, f"{tmp_dir}/p2", compat=True)
+    assert sorted(read_parts(f"{tmp_dir}/p1")) == ["prime\t3", "prime\t46349"]
+    assert sorted(read_parts(f"{tmp_dir}/p2")) == ["prime\t-4", "prime\t3", "prime\t46349"]
+    assert main(["prime-products", src, f"{tmp_dir}/p3", f"{tmp_dir}/q3", "--compat", "--replace"]) == 0
+    products = read_parts(current_output(spark, f"{tmp_dir}/q3"))
+    assert len(products) == 9 and "16\t-4 | -4" in products and "-2146737495\t46349 | 46349" in products
