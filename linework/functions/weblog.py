@@ -83,6 +83,17 @@ def request_head(line: Column) -> Column:
     return F.substring_index(rstrip_whitespace(line), " ", 10)
 
 
+def referring_site(line: Column) -> Column:
+    """The site in the referrer of a well-formed line: what lies between its first '://' and the next '/'.
+
+    Empty if the head isn't followed by a quoted referrer, or that has no '://'.
+    """
+    rest = F.substr(line, F.length(request_head(line)) + 1)
+    referrer = F.regexp_extract(rest, r'\A "([^"]*)"', 1)
+    after = F.substr(referrer, F.instr(referrer, "://") + 3)
+    return F.when(F.instr(referrer, "://") > 0, F.substring_index(after, "/", 1)).otherwise("")
+
+
 def _stamp(head: Column) -> Column:
     """The instant written between the brackets; NULL if there is no such date or time."""
     stamp = F.substring(head, F.instr(head, "[") + 1, 26)

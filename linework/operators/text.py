@@ -65,6 +65,33 @@ def line_token_totals(df: DataFrame, line: str = "line", by: str = "file_name")
     )
 
 
+def common_phrases(df: DataFrame, patterns: Sequence[str] = (), least_count: int = 5, least_score: float = 10.83) -> DataFrame:
+    """``(first_word, second_word, cnt, score)``: neighbouring words that stand together more often than by chance.
+
+    ``score`` is the log-likelihood ratio of the four cells into which all pairs of
+    neighbours fall: with and without the first word, with and without the second.
+    """
+    lines = prepare_lines(df.select("line"), "line", False, patterns).select(tokens(F.col("line")).alias("words"))
+    size = F.size("words")
+    pairs = lines.where(size > 1).select(F.explode(F.arrays_zip(
+        F.slice("words", F.lit(1), size - 1).alias("first_word"), F.slice("words", F.lit(2), size - 1).alias("second_word"))).alias("pair"))
+    counts = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("cnt")).select("pair.*", "cnt").checkpoint()
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
+    firsts = counts.groupBy("first_word").agg(F.sum("cnt").alias("of_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("cnt").alias("of_second"))
+    rows = counts.where(F.col("cnt") >= least_count).join(firsts, "first_word").join(seconds, "second_word")
+    both, first, second = (F.col(c).cast("double") for c in ("cnt", "of_first", "of_second"))
+    n = F.lit(float(total))
+
+    def part(observed: F.Column, row: F.Column, column: F.Column) -> F.Column:
+        return F.when(observed > 0, observed * F.ln(observed * n / (row * column))).otherwise(0.0)
+
+    score = 2 * (part(both, first, second) + part(first - both, first, n - second) + part(second - both, n - first, second)
+                 + part(n - first - second + both, n - first, n - second))
+    return (rows.where(both * n > first * second).select("first_word", "second_word", "cnt", score.alias("score"))
+            .where(F.col("score") >= least_score))
+
+
 def text_index(df: DataFrame, patterns: Sequence[str] = ()) -> DataFrame:
     """``(word, file_name, line_nos)``: the lines of each file that hold each case-folded word."""
     lines = prepare_lines(df.select("file_name", "line_no", "line"), "line", False, patterns)

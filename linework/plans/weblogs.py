@@ -220,7 +220,7 @@ _STRICT = (r"(?s)^([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) "
            r"\[([0-9]{2})/(" + _MONTHS + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
            r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)( .*)?$")
 
-def _strict_sql(keep: str) -> str:
+def strict_sql(keep: str) -> str:
     """DuckDB SELECT of the typed records of well-formed lines, plus ``keep`` columns."""
     return r"""
 WITH t AS (SELECT """ + keep + r""", regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') AS s FROM access_log),
@@ -237,7 +237,7 @@ FROM g WHERE logged_at IS NOT NULL
 """
 
 
-PARSE_ACCESS_LOG_SQL = _strict_sql("entry_id")
+PARSE_ACCESS_LOG_SQL = strict_sql("entry_id")
 
 HOURLY_PATH_HITS_SQL = r"""
 SELECT date_trunc('hour', logged_at) AS hour, path, CAST(count(*) AS BIGINT) AS cnt
@@ -252,7 +252,7 @@ FROM (""" + PARSE_ACCESS_LOG_SQL + r""") GROUP BY 1, 2
 LATE_LOG_LINES_SQL = r"""
 SELECT entry_id, logged_at, received_at,
        CAST(floor(datediff('microsecond', logged_at, received_at) / 1000000) AS BIGINT) AS delay_seconds
-FROM (""" + _strict_sql("entry_id, received_at") + r""")
+FROM (""" + strict_sql("entry_id, received_at") + r""")
 WHERE datediff('microsecond', logged_at, received_at) > 3600000000
 """
 
@@ -302,10 +302,10 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
                        F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
 
 
-_REQUESTS = "SELECT DISTINCT ON (entry_id) * FROM (" + PARSE_ACCESS_LOG_SQL + ")"
+UNIQUE_REQUESTS_SQL = "SELECT DISTINCT ON (entry_id) * FROM (" + PARSE_ACCESS_LOG_SQL + ")"
 
 HOST_VISITS_SQL = r"""
-WITH r AS (""" + _REQUESTS + r"""),
+WITH r AS (""" + UNIQUE_REQUESTS_SQL + r"""),
 s AS (SELECT *, logged_at - lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at, entry_id) AS gap FROM r),
 v AS (SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > INTERVAL 30 MINUTE)
                 OVER (PARTITION BY host ORDER BY logged_at, entry_id) AS visit FROM s)
@@ -325,7 +325,7 @@ def host_visits_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_TRAFFIC_SQL = r"""
-WITH r AS (SELECT CAST(logged_at AS DATE) AS day, * FROM (""" + _REQUESTS + r""")),
+WITH r AS (SELECT CAST(logged_at AS DATE) AS day, * FROM (""" + UNIQUE_REQUESTS_SQL + r""")),
 p AS (SELECT day, path, count(*) AS n FROM r GROUP BY day, path QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, path) = 1)
 SELECT day, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT host) AS BIGINT) AS hosts,
        CAST(count(*) FILTER (WHERE status >= 400) AS BIGINT) AS errors, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linework.operators.ordering import ranked_counts
 from linework.operators.sketches import approx_distinct, frequent_items
-from linework.operators.text import (file_keywords, line_token_totals, text_index, tokenize, word_count,
+from linework.operators.text import (common_phrases, file_keywords, line_token_totals, text_index, tokenize, word_count,
                                      word_file_counts)
 from linework.plans.reports import JobReport
 from linework.session import scratch_path
@@ -191,3 +191,9 @@ def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, pos, word, cnt, files, score)``: ten words that set each file apart from the others."""
     patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), INDEX_SETS)
     return file_keywords(_lines(spark, folder, "file_name", "line"), patterns)
+
+
+def common_phrases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``(first_word, second_word, cnt, score)``: neighbouring words that belong together as a phrase."""
+    patterns = load_pattern_sets(read_table(spark, folder, "skip_patterns"), INDEX_SETS)
+    return common_phrases(_lines(spark, folder), patterns)
