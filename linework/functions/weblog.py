@@ -66,10 +66,18 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 #   host ident user [dd/Mon/yyyy:HH:MM:SS +zzzz] "method target protocol" status bytes[ rest]
 # The first ten space-separated fields (the "head") carry everything that is
 # checked; the rest of the line, after a space, may be anything.
+# The pattern knows the length of months and which years are leap years, so that no date has
+# to be parsed to tell whether it exists.  Zone offsets go up to 18 hours.
+_DATE = (
+    r"(?:(?:(?:0[1-9]|1[0-9]|2[0-8])/(?:" + "|".join(MONTHS) + r")"
+    r"|(?:29|30)/(?:" + "|".join(m for m in MONTHS if m != "Feb") + r")"
+    r"|31/(?:Jan|Mar|May|Jul|Aug|Oct|Dec))/[0-9]{4}"
+    r"|29/Feb/(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00))"
+)
 STRICT_HEAD = (
-    r"(?s)\A([^\s]+) ([^\s]+) ([^\s]+) "
-    r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})\] "
-    r"\"([^ ]+) ([^ ]+) ([^ ]+)\" ([0-9]{3}) ([0-9]+|-)\z"
+    r"(?s)\A[^\s]+ [^\s]+ [^\s]+ "
+    r"\[" + _DATE + r":(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)\] "
+    r"\"[^ ]+ [^ ]+ [^ ]+\" [0-9]{3} (?:[0-9]+|-)\z"
 )
 
 
@@ -102,7 +110,7 @@ def _stamp(head: Column) -> Column:
 
 def is_well_formed(head: Column) -> Column:
     """True for a head (see :func:`request_head`) in log format that names an existing time."""
-    return head.rlike(STRICT_HEAD) & _stamp(head).isNotNull()
+    return head.rlike(STRICT_HEAD)
 
 
 def request_fields(head: Column) -> list[Column]:

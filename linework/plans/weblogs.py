@@ -122,7 +122,8 @@ def path_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed request records of every well-formed line, logged time in UTC."""
+    """Typed request records of every well-formed line, logged time in UTC; other lines go to a quarantine table."""
+    set_aside(quarantine_access_log(spark, folder), "access_log_quarantine")
     return parse_log(_log(spark, folder, "entry_id", "line"))
 
 

@@ -132,3 +132,18 @@ def test_bytes_end_at_a_space_or_the_line(spark):
     head = 'h - - [01/Oct/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 12'
     df = spark.createDataFrame([(1, head), (2, head + ' "ref"'), (3, head + " \t"), (4, head + '\t "ref"')], "entry_id long, line string")
     assert sorted(r.entry_id for r in parse_access_log(df).collect()) == [1, 2, 3]
+
+
+def test_dates_of_well_formed_lines_are_those_that_exist(spark):
+    """The format's pattern accepts exactly the stamps that Spark's date parser reads."""
+    from linework.functions.weblog import MONTHS, is_well_formed
+
+    days = [f"{d:02}/{m}/{y:04}:00:00:00 +0000" for d in range(33) for m in [*MONTHS, "Foo"]
+            for y in (0, 4, 100, 400, 1900, 1996, 2000, 2023, 2024, 2100)]
+    times = [f"01/Oct/2026:{h:02}:{m:02}:{s:02} +0000" for h in range(26) for m in (0, 9, 59, 60) for s in (0, 59, 60)]
+    zones = [f"01/Oct/2026:00:00:00 {sign}{h:02}{m:02}" for sign in "+-" for h in range(20) for m in (0, 30, 59, 60)]
+    df = spark.createDataFrame([(s,) for s in [*days, *times, *zones]], "stamp string")
+    head = F.concat(F.lit("h - - ["), "stamp", F.lit('] "GET / HTTP/1.1" 200 5'))
+    parsed = F.try_to_timestamp("stamp", F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    wrong = df.where(is_well_formed(head) != parsed.isNotNull())
+    assert [r.stamp for r in wrong.limit(20).collect()] == []
