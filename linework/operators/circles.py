@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.session import scratch_path
+
 
 def similar_lists(edges: DataFrame, least_similarity: float = 0.25, least_common: int = 3) -> DataFrame:
     """``(person_a, person_b, common, similarity)`` for pairs of people whose lists overlap enough.
@@ -60,7 +62,10 @@ def cores(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         counted = (links.join(values, "dst").join(own, "src").groupBy("src", "own", F.least("value", "own").alias("value"))
                    .agg(F.count(F.lit(1)).alias("n")))
         reached = counted.withColumn("k", F.least("value", F.sum("n").over(highest_first)))
-        after = reached.groupBy("src", "own").agg(F.max("k").alias("core")).checkpoint()
+        # Written and read again: a checkpoint would keep size estimates that each join multiplies.
+        path = scratch_path(edges.sparkSession, "cores")
+        reached.groupBy("src", "own").agg(F.max("k").alias("core")).write.parquet(path)
+        after = edges.sparkSession.read.parquet(path)
         if after.where(F.col("core") != F.col("own")).isEmpty():
             break
         current = after.select("src", "core")
