@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import ahocorasick
 import pyarrow as pa
@@ -17,25 +18,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT, SOFT = True, False
-# Terms of addresses that hold no text worth reading.
-VOCABULARY = dict.fromkeys(
-    ["casino", "escort", "hentai", "porn", "porno", "spam", "viagra", "warez", "xxx"], STRICT) | dict.fromkeys(
-    ["ad", "ads", "adult", "bet", "bets", "cam", "cheap", "deal", "deals", "free", "loan", "loans", "nude", "pills",
-     "poker", "sex", "slots", "track", "tracker", "win", "x"], SOFT)
+TERMS_FILE = Path(__file__).with_name("url_terms.txt")
+
+
+def read_vocabulary(path: str | Path = TERMS_FILE) -> dict[str, bool]:
+    """Terms of a file whose lines hold ``strict`` or ``soft`` and then terms; lines that start with # are notes."""
+    vocabulary = {}
+    for line in Path(path).read_text(encoding="utf-8").splitlines():
+        if line.strip() and not line.startswith("#"):
+            weight, *terms = line.lower().split()
+            if weight not in ("strict", "soft"):
+                raise ValueError(f"{path}: a line must start with strict, soft or #, not {weight!r}")
+            vocabulary |= dict.fromkeys(terms, STRICT if weight == "strict" else SOFT)
+    return vocabulary
+
 
 ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def judge_url(url: Column, rules: Sequence[tuple[str, str, str]], vocabulary: Mapping[str, bool] = VOCABULARY,
+def judge_url(url: Column, rules: Sequence[tuple[str, str, str]], vocabulary: Mapping[str, bool] | None = None,
               soft_limit: int = 2) -> Column:
     """A struct of host, path, rule and verdict (``allow`` or ``block``) for an address.
 
     A rule ``(verdict, host, path)`` fits the host, its subdomains and paths that start
     with its path; ``rule`` is host and path of the one that decided, else NULL.  A NULL
     address and one without ``://`` have an empty host and path and are allowed.
-    ``vocabulary`` maps lower-case terms to STRICT or SOFT.
+    ``vocabulary`` maps lower-case terms to STRICT or SOFT; without one, that of ``TERMS_FILE`` counts.
     """
+    vocabulary = read_vocabulary() if vocabulary is None else dict(vocabulary)
     by_length = sorted(rules, key=lambda rule: -len(rule[1] + rule[2]))
 
     @F.arrow_udf("host string, path string, rule string, verdict string")
@@ -69,7 +80,7 @@ def judge_url(url: Column, rules: Sequence[tuple[str, str, str]], vocabulary: Ma
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]],
-                vocabulary: Mapping[str, bool] = VOCABULARY, soft_limit: int = 2) -> DataFrame:
+                vocabulary: Mapping[str, bool] | None = None, soft_limit: int = 2) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row; further columns are ignored."""
     return pages.select("page_id", judge_url(F.col("url"), rules, vocabulary, soft_limit).alias("found")).select(
         "page_id", "found.*")
