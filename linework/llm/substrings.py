@@ -12,8 +12,8 @@ it.  Windows are matched exactly, word by word:
 3. A bucket sorts its windows and finds the first holder of each.  Settled windows are
    dropped on the way, so memory holds distinct windows.
 4. A phrase that very many documents hold amid different words can be the minimiser of
-   more distinct windows than a task can hold.  Such a bucket deals them out again by
-   another hash, in the same form, and they are settled in a second round.
+   more distinct windows than a task can hold.  Such a bucket deals out all its windows
+   again, each by the hash of all its words, and they are settled in a second round.
 """
 
 from __future__ import annotations
@@ -171,14 +171,13 @@ def _settle(runs: Runs, window: int, buckets: int) -> tuple[pa.RecordBatch, pa.D
 
 
 def _pack(runs: Runs, coded: pa.DictionaryArray, left: tuple[np.ndarray, ...], window: int, buckets: int,
-          seed: int) -> Iterator[pa.RecordBatch]:
-    """Send windows to the buckets of their minimisers; ``seed`` chooses the hash."""
+          part: int) -> Iterator[pa.RecordBatch]:
+    """Send windows to the buckets of their minimisers, the smallest hashes of ``part`` consecutive words."""
     at, docs, positions = left
     if not len(at):
         return
-    hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in coded.dictionary.to_pylist()],
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word in coded.dictionary.to_pylist()],
                       dtype=np.uint64)[coded.indices.to_numpy()]
-    part = min(MINIMISER_WORDS, window)
     mixed = hashes[:len(hashes) - part + 1].copy()
     for i in range(1, part):
         mixed *= MULTIPLIER
@@ -219,12 +218,14 @@ def repeated_spans(documents: DataFrame, window: int = 13, bucket_bytes: int = 8
                 if len(runs.ends) > window:
                     repeated, coded, left = _settle(runs, window, buckets)
                     yield repeated
-                    yield from _pack(runs, coded, left, window, buckets, seed=0)
+                    yield from _pack(runs, coded, left, window, buckets, min(MINIMISER_WORDS, window))
 
     def match(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
         held: list[Runs] = []
+        dealt = False  # once some windows of a bucket are dealt out, the rest has to follow them
 
-        def settle() -> Iterator[pa.RecordBatch]:
+        def settle(final: bool = False) -> Iterator[pa.RecordBatch]:
+            nonlocal dealt
             text, docs, starts, lengths = (np.concatenate([r[i] for r in held]) for i in (0, 2, 3, 4))
             held.clear()
             runs = _spaced(text, docs, starts, lengths)
@@ -234,8 +235,9 @@ def repeated_spans(documents: DataFrame, window: int = 13, bucket_bytes: int = 8
             if len(at):
                 begin, end = _stretches(np.diff(at) == 1)
                 lengths = end - begin + window - 1
-                if lengths.sum() > MOST_WORDS and not last:
-                    yield from _pack(runs, coded, left, window, buckets, seed=1)
+                if not last and (lengths.sum() > MOST_WORDS or dealt and final):
+                    dealt = True
+                    yield from _pack(runs, coded, left, window, buckets, window)
                 else:
                     held.append(Runs(runs.part(at[begin], lengths), lengths[:0], docs[begin], positions[begin], lengths))
 
@@ -253,7 +255,7 @@ def repeated_spans(documents: DataFrame, window: int = 13, bucket_bytes: int = 8
                     size = sum(int(r.lengths.sum()) for r in held)
                     limit = WORDS_AT_ONCE + 2 * size
         if held:
-            yield from settle()
+            yield from settle(final=True)
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return match(batches, last=False)

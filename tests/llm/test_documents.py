@@ -73,6 +73,17 @@ def test_repeated_passages_equal_a_search_over_all_windows(spark, documents, mon
     assert sum(n for _, n, _ in expected.values()) > 1000
 
 
+def test_the_rest_of_an_overfull_bucket_is_compared_as_well(spark, monkeypatch):
+    """The last document comes after the others were dealt out, and repeats the first one."""
+    monkeypatch.setattr(substrings, "MATCHED_BYTES", 100)
+    monkeypatch.setattr(substrings, "WORDS_AT_ONCE", 250)
+    monkeypatch.setattr(substrings, "MOST_WORDS", 249)
+    texts = {i: " ".join(f"w{i % 4}x{k}" for k in range(40)) for i in range(1, 6)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.cut.n_removed for r in substrings.remove_repeated_passages(df).collect()}
+    assert found == {1: 0, 2: 0, 3: 0, 4: 0, 5: 40}
+
+
 def test_white_space_between_kept_words_stays(spark):
     long = "\n".join(f"v{i}" for i in range(20))
     df = spark.createDataFrame([(1, long), (2, f"  a\n\n  b\n{long}\n\tc  d\n"), (3, "x\n y")], "doc_id long, text string")
