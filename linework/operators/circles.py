@@ -5,7 +5,11 @@ All take ``(src, dst)`` edges as :func:`linework.operators.graph.listing_edges`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linework.session import scratch_path
@@ -47,33 +51,70 @@ def cores(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``core`` is the greatest k for which a set of names holds this one and links each to at
     least k others of the set.  Everyone starts with the number of their links, and
     again and again takes the greatest k for which k neighbours have at least k, until
-    nothing changes.  Neighbours are counted by their value first, so a name
-    with very many links costs one row for each value.
+    nothing changes.  Everyone keeps how many neighbours have which value, so after the first
+    rounds only the few values that still change travel along the links.
     """
-    links = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where(
-        F.col("src") != F.col("dst")).distinct().checkpoint()
-    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("links")).checkpoint()
-    current = degrees.select("src", F.col("links").alias("core"))
-    highest_first = Window.partitionBy("src").orderBy(F.col("value").desc())
-    while True:
-        values = current.select(F.col("src").alias("dst"), F.col("core").alias("value"))
-        own = current.select("src", F.col("core").alias("own"))
-        # Neighbours above one's own value count as equal to it.
-        counted = (links.join(values, "dst").join(own, "src").groupBy("src", "own", F.least("value", "own").alias("value"))
-                   .agg(F.count(F.lit(1)).alias("n")))
-        reached = counted.withColumn("k", F.least("value", F.sum("n").over(highest_first)))
+    spark = edges.sparkSession
+    path = scratch_path(spark, "core_names")
+    edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct().select(
+        "name", F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    # Numbers stand for names: they are compared and sent in every round.
+    names = spark.read.parquet(path)
+    one_way = edges.where(F.col("src") != F.col("dst")).join(names.select(F.col("name").alias("src"), F.col("id").alias("a")), "src").join(
+        names.select(F.col("name").alias("dst"), F.col("id").alias("b")), "dst")
+    links = one_way.select(F.inline(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                                            F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))).distinct().persist()
+    none = F.array().cast("array<struct<value:int,n:int>>")
+    steps = F.array(F.struct(F.col("before").alias("value"), F.lit(-1).alias("n")),
+                    F.struct(F.col("core").alias("value"), F.lit(1).alias("n")))
+    schema = "src long, before int, core int, near array<struct<value:int,n:int>>"
+
+    def stored(names: DataFrame) -> tuple[DataFrame, int]:
         # Written and read again: a checkpoint would keep size estimates that each join multiplies.
-        path = scratch_path(edges.sparkSession, "cores")
-        reached.groupBy("src", "own").agg(F.max("k").alias("core")).write.parquet(path)
-        after = edges.sparkSession.read.parquet(path)
-        if after.where(F.col("core") != F.col("own")).isEmpty():
-            break
-        current = after.select("src", "core")
-    found = degrees.join(current, "src").withColumnRenamed("src", "name")
+        path, observed = scratch_path(spark, "cores"), Observation()
+        names.observe(observed, F.count_if(~F.col("core").eqNullSafe(F.col("before"))).alias("moved")).write.parquet(path)
+        return spark.read.schema(schema).parquet(path), observed.get["moved"]
+
+    degrees, moved = stored(links.groupBy("src").agg(F.count(F.lit(1)).cast("int").alias("core")).select(
+        "src", F.lit(None).cast("int").alias("before"), "core", none.alias("near")))
+    current = degrees
+    while moved:
+        news = current.where(~F.col("core").eqNullSafe(F.col("before"))).select(F.col("src").alias("dst"), steps.alias("steps"))
+        heard = (links.join(news, "dst").select("src", F.inline("steps")).where(F.col("value").isNotNull())
+                 .groupBy("src", "value").agg(F.sum("n").cast("int").alias("n"))
+                 .groupBy("src").agg(F.collect_list(F.struct("value", "n")).alias("heard")))
+        told = current.join(heard, "src", "left").select(
+            "src", F.col("core").alias("before"), F.concat("near", F.coalesce("heard", none)).alias("near"))
+        current, moved = stored(told.mapInArrow(_supported, schema))
+    links.unpersist()
+    found = degrees.select("src", F.col("core").alias("links")).join(current.select("src", "core"), "src").join(
+        names.withColumnRenamed("id", "src"), "src")
     return vertices.join(found, "name", "left").select(
         "name", F.coalesce("links", F.lit(0)).cast("long").alias("links"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
 
 
+def _supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The greatest k for which k neighbours have at least k, from ``near``: how many of them have which value.
+
+    Values above one's own count as equal to it; each value is left once, the highest first.
+    """
+    for batch in batches:
+        before, near = batch["before"].to_numpy(), batch["near"]
+        entries, row = near.flatten(), np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
+        value = np.minimum(entries.field("value").to_numpy(), before[row]).astype(np.int64)
+        places, at = np.unique((row << 32) - value, return_inverse=True)
+        n = np.bincount(at, entries.field("n").to_numpy(), len(places)).astype(np.int64)
+        row, value = -(-places >> 32), -places & 0xFFFFFFFF
+        starts = np.searchsorted(row, np.arange(len(near) + 1))
+        so_far = np.concatenate([[0], np.cumsum(n)])
+        core = np.zeros(len(near), np.int64)
+        np.maximum.at(core, row, np.minimum(value, so_far[1:] - so_far[starts[row]]))
+        counts = pa.StructArray.from_arrays([pa.array(value, pa.int32()), pa.array(n, pa.int32())], ["value", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["src"], batch["before"], pa.array(core, pa.int32()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), counts)],
+            ["src", "before", "core", "near"])
+
+
 def reach(people: DataFrame, edges: DataFrame, steps: int = 3, accuracy: int = 12) -> DataFrame:
     """``(person, people)``: about how many names each person can reach in up to ``steps`` listings.
 

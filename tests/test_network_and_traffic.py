@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from linework.operators import circles, text, weblogs as operators
@@ -43,6 +44,18 @@ def test_cores_equal_repeated_peeling(spark, edges):
     assert max(core.values()) >= 11
 
 
+def test_kept_neighbour_values_take_in_changes():
+    """One of three neighbours with at least 3 falls from 5 to 1, so a core of 3 becomes 2."""
+    near = [[(5, 3), (2, 1), (5, -1), (1, 1)], []]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([7, 8]), pa.array([3, 0], pa.int32()),
+         pa.array([[{"value": v, "n": n} for v, n in x] for x in near], pa.list_(pa.struct([("value", pa.int32()), ("n", pa.int32())])))],
+        ["src", "before", "near"])
+    found, = circles._supported(iter([batch]))
+    assert found["core"].to_pylist() == [2, 0]
+    assert [[(c["value"], c["n"]) for c in x] for x in found["near"].to_pylist()] == [[(3, 2), (2, 1), (1, 1)], []]
+
+
 def reach_by_hand(edges: list[tuple], people: set, steps: int = 3) -> dict:
     listed, out = defaultdict(set), {}
     for a, b in edges:
