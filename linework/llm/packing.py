@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.bins import OpenBins
-from linework.llm.tokens import cut_text, token_count
+from linework.llm.tokens import count_tokens, cut_text
 
 # Tokens packed at once; this bounds the memory of a task.
 LOT_TOKENS = 2_000_000
@@ -84,7 +84,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str,
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
         for batch in batches:
-            for doc, text, size in zip(batch["doc_id"].to_pylist(), batch["text"], batch["size"].to_pylist()):
+            # Counted here and not in a column, which would take a second worker with its own tokenizer.
+            counts = count_tokens(batch["text"].cast(pa.binary()), tokenizer_path).tolist()
+            for doc, text, size in zip(batch["doc_id"].to_pylist(), batch["text"], counts):
                 text, start = text.as_py(), 0
                 if text.isspace() or not text:
                     continue
@@ -99,5 +101,4 @@ def pack_documents(documents: DataFrame, tokenizer_path: str,
             yield packed()
 
     return documents.where(F.col("text").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", token_count(F.col("text"), tokenizer_path).alias("size")
-    ).mapInArrow(fill, PACKED)
+        F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(fill, PACKED)

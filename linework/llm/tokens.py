@@ -92,6 +92,15 @@ def part_counter(path: str) -> PartCounter:
     return PartCounter(path)
 
 
+def count_tokens(texts: pa.Array, tokenizer_path: str) -> np.ndarray:
+    """The number of tokens of each binary text; 0 for NULL (see :func:`token_count`)."""
+    counter, totals = part_counter(tokenizer_path), [np.zeros(0, dtype=np.int64)]
+    for some in portions(texts, COUNTED_BYTES):
+        parts, first = counter.split(some)
+        totals.append(np.diff(np.append(0, np.cumsum(counter.count(parts)))[first]))
+    return np.concatenate(totals)
+
+
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Number of tokens of a text; 0 for NULL.
 
@@ -101,11 +110,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     """
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        counter, totals = part_counter(tokenizer_path), [np.zeros(0, dtype=np.int64)]
-        for some in portions(texts, COUNTED_BYTES):
-            parts, first = counter.split(some)
-            totals.append(np.diff(np.append(0, np.cumsum(counter.count(parts)))[first]))
-        return pa.array(np.concatenate(totals))
+        return pa.array(count_tokens(texts, tokenizer_path))
 
     return count(text.cast("binary"))
 

@@ -199,6 +199,12 @@ def test_sequences_hold_every_text_once_within_their_tokens(spark, documents):
     assert sum(r.n_tokens for r in rows) > 0.85 * sum(own[0].sequence_length for own in sequences.values())
 
 
+def test_packing_takes_one_python_worker_for_each_task(spark, documents):
+    packed = packing.pack_documents(documents, tokenizer_path())
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_equal_texts_share_a_shard_and_shards_are_even(spark, documents):
     placed = {r.doc_id: r for r in sharding.assign_shards(documents, shards=4).collect()}
     text = {r.doc_id: r.text or "" for r in documents.collect()}
