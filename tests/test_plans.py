@@ -29,6 +29,13 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, sf001):
     assert "partial_count" in text
 
 
+def test_common_friends_send_every_pair_once(spark, sf001):
+    from linework.operators import graph
+    text = plan(graph.common_friends(friends.parse_friend_lists(spark, sf001)))
+    # One exchange deals out the lists, the other brings equal pairs together.
+    assert text.count("Exchange") == 2
+
+
 def test_latest_fetch_pushes_null_filter(spark, sf001):
     text = plan(links.latest_page_link_counts(spark, sf001))
     assert "isnotnull(html)" in text.replace(" ", "").lower() or "IsNotNull(html)" in text
