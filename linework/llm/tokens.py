@@ -9,6 +9,7 @@ bytes than the table has.  No token ids are built for a text.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -27,14 +28,16 @@ KINDS = np.select([byte_set((0x41, 0x5A), (0x61, 0x7A)), byte_set((0x30, 0x39)),
 VISIBLE_START = byte_set((0x21, 0x7E), (0xC3, 0xF4)) & ~byte_set((0xE1, 0xE3))
 # A worker keeps the counts of so many parts of a text, if they are short.
 KEPT_PARTS, KEPT_BYTES = 400_000, 40
-# Bytes of texts whose tokens are counted at once.
-COUNTED_BYTES = 8_000_000
+# Bytes of texts whose tokens are counted at once; this bounds the memory that their parts take.
+COUNTED_BYTES = 1_000_000
 
 
 class PartCounter:
     """Counts tokens of parts of texts that the tokenizer never joins."""
 
     def __init__(self, path: str):
+        # Every core has a task of its own, and each further thread would keep memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
         self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 

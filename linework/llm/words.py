@@ -89,6 +89,8 @@ def portions(texts: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield texts[start:end]
+    # Arrow would keep what work on the portions took, in every worker.
+    pa.default_memory_pool().release_unused()
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

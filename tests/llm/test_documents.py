@@ -4,11 +4,12 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from linework.llm import decontamination, packing, sharding, simhash, substrings
+from linework.llm import decontamination, packing, sharding, simhash, substrings, tokens
 from linework.llm.queries import tokenizer_path
 
 DOC_COLUMNS = "doc_id long, text string, lang string, fingerprint string, words string, quality string"
@@ -205,6 +206,19 @@ def test_packing_takes_one_python_worker_for_each_task(spark, documents):
     assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
 
 
+def test_counting_tokens_takes_less_memory_than_the_texts():
+    texts = pa.array([b"the cat sat on a mat " * 1000] * 300)
+    usual = pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counted)
+    try:
+        counts = tokens.count_tokens(texts, tokenizer_path())
+    finally:
+        pa.set_memory_pool(usual)
+    assert len(set(counts.tolist())) == 1 and counts[0] >= 6000
+    assert counted.max_memory() < texts.nbytes / 2
+
+
 def test_equal_texts_share_a_shard_and_shards_are_even(spark, documents):
     placed = {r.doc_id: r for r in sharding.assign_shards(documents, shards=4).collect()}
     text = {r.doc_id: r.text or "" for r in documents.collect()}
